@@ -6,10 +6,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job needs. GBK decoding needs the Java charset set; the rest
-# keep adaptive execution on so shuffles are coalesced and skewed joins split.
+# Settings every job needs. GBK decoding needs the Java charset set, and a byte
+# sequence that is not valid in the file's charset becomes a replacement
+# character instead of failing the task. The rest keep adaptive execution on
+# so shuffles are coalesced and skewed joins split.
 REQUIRED_CONF = {
     "spark.sql.legacy.javaCharsets": "true",
+    "spark.sql.legacy.codingErrorAction": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
