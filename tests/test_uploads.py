@@ -10,7 +10,7 @@ from tests.brute_force_uploads import FACT, Uploads, clean, split, truncate
 from tests.oracle import rows_of
 from tillscope.plans import ingest
 
-FOLDERS = ["sf0.001", "odd"]
+FOLDERS = ["sf0.001", "odd", "sf0.1"]
 
 
 @pytest.fixture(scope="module", params=FOLDERS)
