@@ -19,7 +19,7 @@ from tillscope.schema import FACT_COLUMNS, FACT_SCHEMA
 from tillscope.sinks.fact_table import load_fact_table
 from tillscope.sinks.files import write_lines_per_file
 from tillscope.sources import uploads
-from tillscope.sources.tables import csv_lines
+from tillscope.sources.tables import csv_lines, purchases
 
 PREVIEW_LINES = 5
 FACT_TABLE = "purchases"
@@ -133,16 +133,27 @@ def ingest(spark: SparkSession, lines: DataFrame, database: str, table: str = FA
     return load_fact_table(rows, database, table, location)
 
 
+def run_database(spark: SparkSession, label: str) -> tuple[str, str]:
+    """A database name and location of its own below the checkpoint root."""
+    run = session.new_run_folder(spark, label)
+    return "tillscope_" + run.rsplit("-", 1)[-1], f"{run}/db"
+
+
 def ingest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every upload of the data folder into a fresh fact table and return its rows."""
-    run = session.new_run_folder(spark, "ingest")
-    database = "tillscope_" + run.rsplit("-", 1)[-1]
-    loaded = ingest(spark, csv_lines(spark, data_dir), database, FACT_TABLE, location=f"{run}/db")
+    database, location = run_database(spark, "ingest")
+    loaded = ingest(spark, csv_lines(spark, data_dir), database, FACT_TABLE, location=location)
     if loaded is None:
         return spark.createDataFrame([], FACT_SCHEMA)
     return loaded
 
 
+def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the typed purchase log into a named fact table (database created if absent)."""
+    database, location = run_database(spark, "fact")
+    return load_fact_table(purchases(spark, data_dir), database, FACT_TABLE, location)
+
+
 def quarantine_reasons(lines: DataFrame) -> DataFrame:
     """Every data line with the first problem the load finds in it, or NULL reason."""
     clean = loading.clean_cells(loading.raw_cells(lines, keep=("file_name", "line_no", "accepted",

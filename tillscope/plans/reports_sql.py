@@ -171,3 +171,8 @@ DISTINCT_USERS_BY_AGE_BAND = f"""
 SELECT {AGE_BAND_CASE} AS age_group, CAST(count(DISTINCT user_id) AS BIGINT) AS users
 FROM purchases WHERE age IS NOT NULL AND user_id IS NOT NULL GROUP BY 1
 """
+
+FACT_TABLE_ROWS = """
+SELECT id, event_time, order_id, product_id, category_id, category_code, brand, price, user_id, age, sex, local
+FROM purchases
+"""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: live report totals and continuous CSV loading."""
