@@ -15,16 +15,27 @@ _OUTSIDE_QUOTES_COMMA = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 _NEEDS_QUOTES = '[,"\r\n]'
 
 
+def split_raw_fields(line: Column) -> Column:
+    """Field texts of a CSV line as found, quotes still on; a blank line is one empty field.
+
+    The count and order of fields are final; :func:`unquote` turns one raw
+    field into its text. Splitting is a code-generated ``split``, so it is
+    cheap enough to use for counting fields on every line.
+    """
+    return F.split(line, _OUTSIDE_QUOTES_COMMA, -1)
+
+
+def unquote(field: Column) -> Column:
+    """A raw field's text: enclosing double quotes removed and doubled quotes made single."""
+    return F.when(
+        (F.length(field) >= 2) & field.startswith('"') & field.endswith('"'),
+        F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')),
+    ).otherwise(field)
+
+
 def split_csv_line(line: Column) -> Column:
     """Fields of a CSV line as ``array<string>``; a blank line is one empty field."""
-    raw = F.split(line, _OUTSIDE_QUOTES_COMMA, -1)
-    return F.transform(
-        raw,
-        lambda x: F.when(
-            (F.length(x) >= 2) & x.startswith('"') & x.endswith('"'),
-            F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(x),
-    )
+    return F.transform(split_raw_fields(line), unquote)
 
 
 def csv_field(value: Column) -> Column:

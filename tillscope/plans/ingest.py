@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillscope import session
 from tillscope.functions import truncate_event_date
-from tillscope.functions.csvtext import csv_line_from_array
+from tillscope.functions.csvtext import csv_line_from_array, unquote
 from tillscope.operators import loading
 from tillscope.operators.positions import position_in_group
 from tillscope.schema import FACT_COLUMNS, FACT_SCHEMA
@@ -102,8 +102,8 @@ def truncate_event_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = uploads.data_lines(csv_lines(spark, data_dir))
     pos = F.col("pos_event_time")
     reachable = lines.where((pos > 0) & (F.col("n_fields") >= pos))
-    return reachable.select("file_name", "line_no",
-                            truncate_event_date(F.element_at("fields", pos)).alias("event_time"))
+    return reachable.select("file_name", "line_no", truncate_event_date(
+        unquote(F.element_at("raw_fields", pos))).alias("event_time"))
 
 
 def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def run_report(spark: SparkSession, log: DataFrame, store: ReportStore, report:
             audit = fresh.agg(F.coalesce(F.sum(spec.count), F.lit(0)).alias("rows_counted")).select(
                 F.lit(log.count()).alias("rows_read"), "rows_counted")
     if refresh_id is None or not store.applied(report, refresh_id):
-        store.upsert(report, fresh.select(*spec.columns), refresh_id)
+        store.upsert(report, fresh.select(*spec.columns), refresh_id, check_keys=False)
     if export_dir:
         write_csv(fresh, export_order(report), f"{export_dir}/{spec.table}.csv", spec.columns)
         if audit is not None:

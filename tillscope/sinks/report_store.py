@@ -22,7 +22,7 @@ import datetime
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from tillscope.schema import REPORTS, ReportSpec
@@ -40,12 +40,17 @@ class DuplicateKeyError(ValueError):
 
 
 class ReportStore:
-    """The six keyed report tables under one root folder."""
+    """The six keyed report tables under one root folder.
+
+    A store object is the single writer of its tables: it reads each commit
+    log once and keeps it up to date as it commits.
+    """
 
     def __init__(self, spark: SparkSession, root: str, bases: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.bases = dict(bases or {})
+        self._logs: dict[str, list] = {}
 
     # -- locations ---------------------------------------------------------------
     def _table_dir(self, report: str) -> str:
@@ -64,12 +69,15 @@ class ReportStore:
         except AnalysisException:
             return None
 
+    def _log(self, report: str) -> list:
+        if report not in self._logs:
+            log = self.commits(report)
+            self._logs[report] = sorted(log.collect(), key=lambda r: r["seq"]) if log is not None else []
+        return self._logs[report]
+
     def _last_commit(self, report: str):
-        log = self.commits(report)
-        if log is None:
-            return None
-        rows = log.orderBy(F.col("seq").desc()).limit(1).collect()
-        return rows[0] if rows else None
+        log = self._log(report)
+        return log[-1] if log else None
 
     def _typed(self, spec: ReportSpec, df: DataFrame) -> DataFrame:
         return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
@@ -94,16 +102,17 @@ class ReportStore:
 
     def applied(self, report: str, refresh_id: str) -> bool:
         """Whether a commit of ``refresh_id`` already exists for the report."""
-        log = self.commits(report)
-        return log is not None and not log.where(F.col("refresh_id") == refresh_id).isEmpty()
+        return any(r["refresh_id"] == refresh_id for r in self._log(report))
 
     # -- writing -----------------------------------------------------------------
     def _commit(self, report: str, version: str, refresh_id: str | None) -> None:
         last = self._last_commit(report)
         seq = 1 if last is None else last["seq"] + 1
-        row = [(seq, version, refresh_id, datetime.datetime.now(datetime.timezone.utc))]
-        self.spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._commits_dir(report))
+        row = Row(seq=seq, version=version, refresh_id=refresh_id,
+                  committed_at=datetime.datetime.now(datetime.timezone.utc))
+        commit = self.spark.createDataFrame([row], _COMMIT_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(self._commits_dir(report))
+        self._log(report).append(row)
 
     def write(self, report: str, rows: DataFrame, refresh_id: str | None = None) -> None:
         """Make ``rows`` the table's new version (a new folder, then a commit row)."""
@@ -120,18 +129,22 @@ class ReportStore:
         self.write(report, self.spark.createDataFrame([], spec.schema))
         return True
 
-    def upsert(self, report: str, fresh: DataFrame, refresh_id: str | None = None) -> DataFrame:
+    def upsert(self, report: str, fresh: DataFrame, refresh_id: str | None = None,
+               check_keys: bool = True) -> DataFrame:
         """Merge fresh rows: new keys are inserted, existing keys get the fresh measures.
 
         Stored rows whose key is absent from ``fresh`` are kept unchanged;
         nothing is deleted. Keys compare exactly. Applying the same rows again
         gives the same table. Returns the merged table as written.
+        ``check_keys`` refuses fresh rows that repeat a key; rows that come
+        straight from a grouping by the key may skip the check.
         """
         spec = REPORTS[report]
         fresh = self._typed(spec, fresh)
-        dup = fresh.groupBy(spec.key).count().where(F.col("count") > 1)
-        if not dup.isEmpty():
-            raise DuplicateKeyError(f"fresh rows for {spec.table} repeat keys")
+        if check_keys:
+            dup = fresh.groupBy(spec.key).count().where(F.col("count") > 1)
+            if not dup.isEmpty():
+                raise DuplicateKeyError(f"fresh rows for {spec.table} repeat keys")
         old = self.read(report)
         merged = fresh if old is None else fresh.unionByName(
             old.join(fresh.select(spec.key), spec.key, "left_anti"))

@@ -28,9 +28,28 @@ def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(FACT_SCHEMA).parquet(table_path(data_dir, "purchases"))
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has task slots.
+
+    Parquet splits by row group, so a small file written as one row group is
+    read by one task however many cores wait. Such a scan is redistributed
+    round-robin (a cheap shuffle, since it is small); a scan that already has
+    enough splits, as any large input does, is returned unchanged. Filters
+    and column pruning still reach the scan below the redistribution.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw CSV uploads: ``file_name``, ``line_no`` (1 = header) and the line's bytes."""
-    return read_table(spark, data_dir, "purchase_csv_lines")
+    """Raw CSV uploads: ``file_name``, ``line_no`` (1 = header) and the line's bytes.
+
+    Every line is decoded, split and typed, so the scan is spread over all
+    task slots when the file has too few splits.
+    """
+    return spread_scan(read_table(spark, data_dir, "purchase_csv_lines"))
 
 
 def stored_report(spark: SparkSession, data_dir: str, report: str) -> DataFrame:

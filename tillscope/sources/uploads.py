@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tillscope.functions import split_csv_line
+from tillscope.functions.csvtext import split_raw_fields
 from tillscope.operators.joins import materialize_small
 from tillscope.schema import FACT_COLUMNS, REQUIRED_COLUMNS
 
@@ -38,20 +39,21 @@ def _line_text(line: Column, line_no: Column, charset: Column, has_bom: Column)
 
 
 def file_charsets(lines: DataFrame, charset: str | None = None) -> DataFrame:
-    """One row per file: ``file_name``, ``charset``, ``has_bom`` and the decoded ``header`` text.
+    """One row per file: ``file_name``, ``charset``, ``has_bom`` and the decoded ``header_text``.
 
     The charset is UTF-8 when every line of the file is valid UTF-8 (pure
     ASCII included), otherwise GBK; a caller may name one charset for all
-    files instead.
+    files instead. The validity check is a boolean hash aggregation per file;
+    the header lines are read by a separate scan of ``line_no = 1``, which the
+    Parquet reader answers from row-group statistics.
     """
     valid = F.is_valid_utf8(F.col("line").cast("string"))
-    per_file = lines.groupBy("file_name").agg(
-        F.bool_and(valid).alias("all_utf8"),
-        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header_bytes"),
-    )
+    per_file = lines.groupBy("file_name").agg(F.bool_and(valid).alias("all_utf8"))
+    headers = lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("header_bytes"))
+    files = per_file.join(headers, "file_name", "left")
     chosen = F.lit(charset) if charset else F.when(F.col("all_utf8"), F.lit(UTF8)).otherwise(F.lit(GBK))
     has_bom = F.coalesce(F.hex(F.substring("header_bytes", 1, 3)) == _BOM_HEX, F.lit(False))
-    out = per_file.select("file_name", chosen.alias("charset"), has_bom.alias("has_bom"), "header_bytes")
+    out = files.select("file_name", chosen.alias("charset"), has_bom.alias("has_bom"), "header_bytes")
     header = _line_text(F.col("header_bytes"), F.lit(1), F.col("charset"), F.col("has_bom"))
     return out.select("file_name", "charset", "has_bom", header.alias("header_text"))
 
@@ -93,17 +95,20 @@ def data_lines(lines: DataFrame, charset: str | None = None,
                file_table: DataFrame | None = None) -> DataFrame:
     """Every data line (line_no > 1) decoded and split, with its file's profile columns.
 
-    Adds ``text`` (decoded line), ``fields`` (array of field texts) and
-    ``n_fields`` to the columns of :func:`file_profiles`. ``file_table`` is a
-    ready profile table to reuse; by default it is computed from ``lines``.
+    Adds ``text`` (decoded line), ``raw_fields`` (fields as found, quotes on),
+    ``fields`` (field texts) and ``n_fields`` to the columns of
+    :func:`file_profiles`. Columns a caller does not use are pruned, so the
+    array-wide unquoting runs only where ``fields`` is read. ``file_table`` is
+    a ready profile table to reuse; by default it is computed from ``lines``.
     """
     prof = file_table if file_table is not None else profiles(lines, charset)
     body = lines.where(F.col("line_no") > 1)
     joined = body.join(prof, "file_name")
     text = _line_text(F.col("line"), F.col("line_no"), F.col("charset"), F.col("has_bom"))
     with_text = joined.withColumn("text", text).drop("line")
-    return with_text.withColumn("fields", split_csv_line(F.col("text"))) \
-        .withColumn("n_fields", F.size("fields"))
+    return (with_text.withColumn("raw_fields", split_raw_fields(F.col("text")))
+            .withColumn("fields", split_csv_line(F.col("text")))
+            .withColumn("n_fields", F.size("raw_fields")))
 
 
 def decoded_lines(lines: DataFrame, charset: str | None = None,

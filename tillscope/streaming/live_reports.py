@@ -64,7 +64,7 @@ def maintain(report: str, stream: DataFrame, store: ReportStore, checkpoint_dir:
         fresh = publish(changed).persist()
         try:
             if not fresh.isEmpty():
-                store.upsert(report, fresh, refresh_id=batch_key)
+                store.upsert(report, fresh, refresh_id=batch_key, check_keys=False)
         finally:
             fresh.unpersist()
 
