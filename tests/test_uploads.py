@@ -8,7 +8,10 @@ import pytest
 
 from tests.brute_force_uploads import FACT, Uploads, clean, split, truncate
 from tests.oracle import rows_of
+from pyspark.sql import Observation
+
 from tillscope.plans import ingest
+from tillscope.sources.tables import csv_lines
 
 FOLDERS = ["sf0.001", "odd", "sf0.1"]
 
@@ -113,9 +116,7 @@ def test_load_quality_profile(spark, case):
     same(ingest.load_quality_profile(spark, d), expected)
 
 
-def test_quarantine_bad_rows(spark, case):
-    d, u = case
-    expected = []
+def _expected_reasons(u):
     for f, n, x in u.data():
         reason = None
         if not u.accepted(f):
@@ -131,11 +132,27 @@ def test_quarantine_bad_rows(spark, case):
                 reason = "bad_price"
             elif any(c[k] is not None and t[k] is None for k in ("id", "age")):
                 reason = "bad_integer"
-        if reason:
-            expected.append((f, n, reason))
+        yield f, n, reason
+
+
+def test_quarantine_bad_rows(spark, case):
+    d, u = case
+    expected = [(f, n, r) for f, n, r in _expected_reasons(u) if r]
     same(ingest.quarantine_bad_rows(spark, d), expected)
 
 
+def test_quarantine_observed_counts(spark, case, workdir):
+    d, u = case
+    reasons = [r for _, _, r in _expected_reasons(u)]
+    observation = Observation("quarantine-test")
+    bad = ingest.quarantine(csv_lines(spark, d), os.path.join(workdir, "q"), observation=observation)
+    assert bad.count() == sum(1 for r in reasons if r)
+    counts = observation.get
+    assert counts["lines"] == len(reasons)
+    for r in ingest.QUARANTINE_REASONS:
+        assert counts[r] == reasons.count(r)
+
+
 def test_normalize_log(spark, case):
     d, u = case
     expected = []

@@ -8,7 +8,7 @@ they are read and no upload is gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 from tillscope import session
 from tillscope.functions import truncate_event_date
@@ -154,6 +154,10 @@ def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_fact_table(purchases(spark, data_dir), database, FACT_TABLE, location)
 
 
+# Reasons a data line is quarantined, in the order they are checked.
+QUARANTINE_REASONS = ("rejected_file", "short_row", "bad_date", "bad_price", "bad_integer")
+
+
 def quarantine_reasons(lines: DataFrame) -> DataFrame:
     """Every data line with the first problem the load finds in it, or NULL reason."""
     clean = loading.clean_cells(loading.raw_cells(lines, keep=("file_name", "line_no", "accepted",
@@ -171,9 +175,26 @@ def quarantine_reasons(lines: DataFrame) -> DataFrame:
     return clean.select("file_name", "line_no", reason.alias("reason"), "text")
 
 
-def quarantine(lines: DataFrame, out_dir: str | None = None, charset: str | None = None) -> DataFrame:
-    """The raw lines the load drops or damages, with their reason, optionally kept as JSON."""
-    bad = quarantine_reasons(uploads.data_lines(lines, charset)).where(F.col("reason").isNotNull())
+def reason_counts() -> list[Column]:
+    """Observed totals of a quarantine run: data lines checked and lines per reason."""
+    reason = F.col("reason")
+    return [F.count(F.lit(1)).alias("lines"),
+            *[F.count_if(reason == r).alias(r) for r in QUARANTINE_REASONS]]
+
+
+def quarantine(lines: DataFrame, out_dir: str | None = None, charset: str | None = None,
+               observation: Observation | None = None) -> DataFrame:
+    """The raw lines the load drops or damages, with their reason, optionally kept as JSON.
+
+    ``observation`` (a fresh one when omitted) receives :func:`reason_counts`
+    once an action has run. The observation also keeps the reason filter
+    above the point where the reason is computed: pushed further down, the
+    filter would inline the cleaning and typing of every cell, which a
+    filter evaluates without sharing common subexpressions.
+    """
+    checked = quarantine_reasons(uploads.data_lines(lines, charset)).observe(
+        observation or Observation("quarantine"), *reason_counts())
+    bad = checked.where(F.col("reason").isNotNull())
     if out_dir:
         bad = bad.checkpoint(eager=True)
         bad.write.mode("errorifexists").json(out_dir)
