@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from tillscope.operators.positions import position_in_group
+from pyspark.sql import functions as F
+
+from tillscope.operators.positions import position_in_group, sorted_positions
 
 
 def test_positions_are_dense_and_ordered(spark):
@@ -23,3 +25,31 @@ def test_positions_are_dense_and_ordered(spark):
             pairs.sort()
             assert [i for _, i in pairs] == list(range(len(pairs))), (f, block)
         assert len(got) == len(rows)
+
+
+def _python_positions(rows, groups: bool):
+    def key(r):
+        # measure descending, NULL measures last; then key ascending, NULL keys first
+        g, k, m = r
+        return (g if groups else "", m is None, -(m or 0), k is not None, k or "")
+    out, last_group, n = {}, None, 0
+    for r in sorted(rows, key=key):
+        g = r[0] if groups else ""
+        n = n + 1 if g == last_group else 1
+        last_group = g
+        out[(r[0], r[1])] = n
+    return out
+
+
+def test_sorted_positions_match_a_python_sort(spark):
+    rng = random.Random(11)
+    rows = [("hot", f"k{i:05d}", rng.randint(0, 50)) for i in range(4000)]
+    rows += [("cold", f"c{i}", rng.choice([None, 1, 2])) for i in range(30)]
+    rows += [("hot", None, 7), ("lone", "x", None)]
+    df = spark.createDataFrame(rows, "g string, k string, m int").repartition(9)
+    order = [F.col("m").desc_nulls_last(), F.col("k").asc_nulls_first()]
+    for groups in (False, True):
+        got = sorted_positions(df, order, name="pos", partition=["g"] if groups else [])
+        found = {(r.g, r.k): r.pos for r in got.collect()}
+        assert len(found) == len(rows)
+        assert found == _python_positions(rows, groups)

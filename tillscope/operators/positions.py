@@ -12,7 +12,9 @@ block of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tillscope.operators.joins import materialize_small
 
@@ -41,3 +43,30 @@ def position_in_group(df: DataFrame, group: str, order: str, name: str = "positi
     sparse = joined.where(~F.col("_dense")).withColumn(
         name, (F.col("_offset") + F.row_number().over(in_block) - 1).cast("bigint"))
     return dense.unionByName(sparse).drop(blk, "_offset", "_lo", "_dense")
+
+
+def sorted_positions(df: DataFrame, order: Sequence[Column], name: str = "position",
+                     partition: Sequence[str] = ()) -> DataFrame:
+    """Add ``name``: the 1-based row number in ``order`` within each ``partition`` group.
+
+    ``order`` must be a total order (ties broken by a key), so the numbers are
+    unique and repeatable. A window without partitioning, or with a few large
+    groups, would number all rows in one task. Here a range-partitioned sort
+    spreads the rows; the sorted rows are checkpointed, because the sampled
+    range boundaries may differ if the sort is recomputed. A small table of
+    per-(group, sort partition) counts then gives each sort partition its
+    offset within the group, and the row number is that offset plus the
+    row's place in its sort partition.
+    """
+    groups = list(partition)
+    ranked = df.orderBy(*[F.col(g) for g in groups], *order).select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_seq"))
+    ranked = ranked.checkpoint(eager=True)
+    counts = ranked.groupBy(*groups, "_part").agg(F.count(F.lit(1)).alias("_n"),
+                                                 F.min("_seq").alias("_first"))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = materialize_small(counts.select(
+        *groups, "_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    joined = ranked.join(offsets, [*groups, "_part"])
+    return joined.withColumn(name, (F.col("_offset") + F.col("_seq") - F.col("_first") + 1)
+                             .cast("bigint")).drop("_part", "_seq", "_first", "_offset")

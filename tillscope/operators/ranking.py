@@ -23,7 +23,13 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position",
                   partition: Sequence[str] = ()) -> DataFrame:
-    """Add a 1-based row number in ``order`` (within ``partition``); ties get distinct numbers."""
+    """Add a 1-based row number in ``order`` (within ``partition``); ties get distinct numbers.
+
+    This is a window, so each partition is numbered by one task: use it on
+    rows of proven small size, such as a top-k. Report rows whose count grows
+    with the data are numbered by
+    :func:`tillscope.operators.positions.sorted_positions`.
+    """
     w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
     return df.withColumn(name, F.row_number().over(w))
 

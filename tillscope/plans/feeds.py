@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tillscope import session
+from tillscope.operators.positions import sorted_positions
 from tillscope.operators.ranking import percent_of, top_k, with_position
 from tillscope.schema import REPORTS
 from tillscope.sinks.exports import write_json
@@ -102,7 +103,7 @@ def dashboard_rows(tables: dict[str, DataFrame]) -> DataFrame:
     prov_top = with_position(
         top_k(prov, TOP_N, [F.col("count").desc(), F.col("province").asc()]),
         [F.col("count").asc(), F.col("province").desc()])
-    daily = with_position(tables["daily"], [F.col("date").asc()])
+    daily = sorted_positions(tables["daily"], [F.col("date").asc()])
     brand = with_position(top_brands_stored(tables["brand"]),
                           [F.col("total_sales").desc(), F.col("brand").asc()])
     cat_top = with_position(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tillscope import functions as fx
 from tillscope.operators import audience, categories, filters, reports, sketches
 from tillscope.operators.ranking import share_of_total as add_share
+from tillscope.operators.positions import sorted_positions
 from tillscope.operators.ranking import top_k, with_position
 from tillscope.operators.reports import EXACT
 from tillscope.sources.tables import purchases
@@ -127,7 +128,7 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category numbered from best-selling down; ties get distinct numbers."""
     totals = reports.category_totals(purchases(spark, data_dir))
-    ranked = with_position(totals, [F.col(EXACT).desc(), F.col("category").asc()], name="rank")
+    ranked = sorted_positions(totals, [F.col(EXACT).desc(), F.col("category").asc()], name="rank")
     return ranked.select("category", _money(EXACT).alias("total_sales"),
                          F.col("rank").cast("bigint").alias("rank"))
 
@@ -140,7 +141,7 @@ def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.lit("category").alias("report"), F.col("category").alias("key")))
              .unionByName(reports.age_distribution(p).select(
                  F.lit("age").alias("report"), F.col("age_group").alias("key"))))
-    ranked = with_position(keyed, [F.col("key").asc()], partition=["report"])
+    ranked = sorted_positions(keyed, [F.col("key").asc()], partition=["report"])
     return ranked.select("report", "key", F.col("position").cast("bigint").alias("position"))
 
 
@@ -160,7 +161,8 @@ def sort_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
              .unionByName(reports.gender_distribution(p).select(
                  F.lit("gender").alias("report"), F.col("gender").alias("key"),
                  F.col("count").cast(measure).alias("measure"))))
-    ranked = with_position(keyed, [F.col("measure").desc(), F.col("key").asc()], partition=["report"])
+    ranked = sorted_positions(keyed, [F.col("measure").desc(), F.col("key").asc()],
+                              partition=["report"])
     return ranked.select("report", "key", F.col("position").cast("bigint").alias("position"))
 
 

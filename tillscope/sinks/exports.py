@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
 from tillscope.functions.csvtext import csv_field
+from tillscope.operators.positions import sorted_positions
 
 
 def _text(field: T.StructField) -> Column:
@@ -35,7 +36,7 @@ def csv_text(df: DataFrame, order: Sequence[Column],
     header = ",".join(f.name for f in fields)
     body = df.select(F.concat_ws(",", *[F.coalesce(csv_field(_text(f)), F.lit("")) for f in fields])
                      .alias("line"), *df.columns)
-    numbered = body.withColumn("line_no", F.row_number().over(Window.orderBy(*order)) + 1)
+    numbered = sorted_positions(body, order, name="line_no").withColumn("line_no", F.col("line_no") + 1)
     head = df.sparkSession.createDataFrame([(1, header)], "line_no bigint, line string")
     return head.unionByName(numbered.select(F.col("line_no").cast("bigint"), "line"))
 
