@@ -32,6 +32,7 @@ CASES = {
     "share_of_total": reports_sql.SHARE_OF_TOTAL,
     "category_level_sales": reports_sql.CATEGORY_LEVEL_SALES,
     "daily_category_sales": reports_sql.DAILY_CATEGORY_SALES,
+    "monthly_category_sales": reports_sql.MONTHLY_CATEGORY_SALES,
     "distinct_users_by_province": reports_sql.DISTINCT_USERS_BY_PROVINCE,
     "distinct_users_by_age_band": reports_sql.DISTINCT_USERS_BY_AGE_BAND,
 }

@@ -1,4 +1,4 @@
-"""Category-path reports: every level of the dotted path, and daily sales per top level."""
+"""Category-path reports: every level of the dotted path, and daily or monthly sales per top level."""
 
 from __future__ import annotations
 
@@ -37,3 +37,20 @@ def daily_category_sales(purchases: DataFrame) -> DataFrame:
     totals = rows.groupBy("event_time", top.alias("top_category")).agg(F.sum("price").alias(EXACT))
     return totals.select(day_key(F.col("event_time")).alias("date"), "top_category",
                          round_money(F.col(EXACT)).alias("total_sales"))
+
+
+def monthly_category_sales(purchases: DataFrame) -> DataFrame:
+    """(month, top_category, total_sales) per calendar month (``yyyy-MM``) and top-level category.
+
+    A coarser trend than the daily one: the month is the first day of the
+    event's month, so the grouping keys stay a date and a short text and the
+    scan tasks combine rows before the shuffle.
+    """
+    rows = select_not_null(purchases, ["event_time", "category_code", "price"],
+                           ["event_time", "category_code", "price"])
+    month = F.trunc(F.col("event_time"), "month")
+    top = F.substring_index(F.col("category_code"), ".", 1)
+    totals = rows.groupBy(month.alias("month"), top.alias("top_category")).agg(
+        F.sum("price").alias(EXACT))
+    return totals.select(F.date_format("month", "yyyy-MM").alias("month"), "top_category",
+                         round_money(F.col(EXACT)).alias("total_sales"))

@@ -186,6 +186,11 @@ def daily_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.daily_category_sales(purchases(spark, data_dir))
 
 
+def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales per top-level category."""
+    return categories.monthly_category_sales(purchases(spark, data_dir))
+
+
 def distinct_users_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct buyers per province value."""
     return audience.distinct_users_by_province(purchases(spark, data_dir))

@@ -162,6 +162,15 @@ WHERE event_time IS NOT NULL AND category_code IS NOT NULL AND price IS NOT NULL
 GROUP BY event_time, 2
 """
 
+MONTHLY_CATEGORY_SALES = """
+SELECT strftime(date_trunc('month', event_time), '%Y-%m') AS month,
+       split_part(category_code, '.', 1) AS top_category,
+       CAST(round(sum(price), 2) AS DECIMAL(18,2)) AS total_sales
+FROM purchases
+WHERE event_time IS NOT NULL AND category_code IS NOT NULL AND price IS NOT NULL
+GROUP BY 1, 2
+"""
+
 DISTINCT_USERS_BY_PROVINCE = """
 SELECT local AS province, CAST(count(DISTINCT user_id) AS BIGINT) AS users
 FROM purchases WHERE local IS NOT NULL AND local <> '' AND user_id IS NOT NULL GROUP BY local
