@@ -11,6 +11,7 @@ from tests.oracle import rows_of
 from pyspark.sql import Observation
 
 from tillscope.plans import ingest
+from tillscope.sources import uploads
 from tillscope.sources.tables import csv_lines
 
 FOLDERS = ["sf0.001", "odd", "sf0.1"]
@@ -153,6 +154,18 @@ def test_quarantine_observed_counts(spark, case, workdir):
         assert counts[r] == reasons.count(r)
 
 
+def test_load_observed_counts(spark, case):
+    d, u = case
+    reasons = [r for _, _, r in _expected_reasons(u)]
+    observation = Observation("load-test")
+    rows = ingest.loaded_rows(uploads.data_lines(csv_lines(spark, d)), observation=observation)
+    assert rows.count() == len(list(u.loaded()))
+    counts = observation.get
+    assert counts["lines"] == len(reasons)
+    assert counts["rejected_file"] == reasons.count("rejected_file")
+    assert counts["short_row"] == reasons.count("short_row")
+
+
 def test_normalize_log(spark, case):
     d, u = case
     expected = []

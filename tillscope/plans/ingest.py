@@ -68,7 +68,7 @@ def drop_short_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _bound_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data lines the cleaning sees: long enough, in files holding the required names."""
     lines = uploads.data_lines(csv_lines(spark, data_dir))
-    return lines.where(loading.has_required() & ~loading.is_short())
+    return loading.kept_lines(lines, loading.has_required() & ~loading.is_short())
 
 
 def normalize_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +112,13 @@ def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return position_in_group(lines, "file_name", "line_no", name="id")
 
 
-def loaded_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed fact rows of the accepted files' long-enough lines (what the load writes)."""
-    kept = lines.where(F.col("accepted") & ~loading.is_short())
+def loaded_rows(lines: DataFrame, keep: tuple[str, ...] = (),
+                observation: Observation | None = None) -> DataFrame:
+    """Typed fact rows of the accepted files' long-enough lines (what the load writes).
+
+    ``observation`` receives the counts of :func:`tillscope.operators.loading.line_counts`.
+    """
+    kept = loading.kept_lines(lines, F.col("accepted") & ~loading.is_short(), observation)
     clean = loading.clean_cells(loading.raw_cells(kept, keep=keep), keep=keep)
     return loading.typed_cells(clean, keep=keep)
 
