@@ -101,7 +101,7 @@ def truncate_event_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw event_time fields cut to a date by their first ten characters."""
     lines = uploads.data_lines(csv_lines(spark, data_dir))
     pos = F.col("pos_event_time")
-    reachable = lines.where((pos > 0) & (F.col("n_fields") >= pos))
+    reachable = loading.kept_lines(lines, (pos > 0) & (F.col("n_fields") >= pos))
     return reachable.select("file_name", "line_no", truncate_event_date(
         unquote(F.element_at("raw_fields", pos))).alias("event_time"))
 
@@ -214,7 +214,7 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fact column: loaded rows, NULLs after typing, and present cells that failed to parse."""
     lines = uploads.data_lines(csv_lines(spark, data_dir))
-    kept = lines.where(F.col("accepted") & ~loading.is_short())
+    kept = loading.kept_lines(lines, F.col("accepted") & ~loading.is_short())
     clean = loading.clean_cells(loading.raw_cells(kept))
     measures = [F.count(F.lit(1)).alias("rows")]
     for c in FACT_COLUMNS:
