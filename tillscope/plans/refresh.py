@@ -59,11 +59,13 @@ def export_order(report: str) -> list[Column]:
 
 
 def run_report(spark: SparkSession, log: DataFrame, store: ReportStore, report: str,
-               export_dir: str | None, refresh_id: str | None = None) -> DataFrame:
+               export_dir: str | None, refresh_id: str | None = None,
+               rows_read: Callable[[], int] | None = None) -> DataFrame:
     """Compute one report, merge it into its stored table and export it; return the fresh rows.
 
     The export folder also receives an audit record: rows read and rows
     counted for the count reports, and the grand total for the daily report.
+    ``rows_read`` gives the log's row count when a caller already has it.
     """
     spec = REPORTS[report]
     if report == "daily":
@@ -76,7 +78,7 @@ def run_report(spark: SparkSession, log: DataFrame, store: ReportStore, report:
         audit = None
         if spec.count:
             audit = fresh.agg(F.coalesce(F.sum(spec.count), F.lit(0)).alias("rows_counted")).select(
-                F.lit(log.count()).alias("rows_read"), "rows_counted")
+                F.lit(rows_read() if rows_read else log.count()).alias("rows_read"), "rows_counted")
     if refresh_id is None or not store.applied(report, refresh_id):
         store.upsert(report, fresh.select(*spec.columns), refresh_id, check_keys=False)
     if export_dir:
@@ -96,9 +98,17 @@ def refresh(spark: SparkSession, log: DataFrame, store: ReportStore, export_dir:
     refresh_id = refresh_id or uuid.uuid4().hex
     for report in only:
         store.ensure(report)
+    counted: list[int] = []
+
+    def rows_read() -> int:
+        if not counted:
+            counted.append(log.count())
+        return counted[0]
+
     out = None
     for report in only:
-        fresh = as_report_rows(report, run_report(spark, log, store, report, export_dir, refresh_id))
+        fresh = as_report_rows(report, run_report(spark, log, store, report, export_dir, refresh_id,
+                                                  rows_read))
         out = fresh if out is None else out.unionByName(fresh)
     return out
 
