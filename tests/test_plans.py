@@ -7,6 +7,8 @@ import os
 import pytest
 
 from tillscope.plans import ingest, reports
+from tillscope.sources import uploads
+from tillscope.sources.tables import csv_lines
 
 
 def plan(df) -> str:
@@ -41,3 +43,20 @@ def test_upload_lines_join_broadcasts_the_file_table(spark, d):
     p = plan(ingest.csv_scan(spark, d))
     assert "BroadcastHashJoin" in p
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
+
+
+def optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_load_splits_each_line_once(spark, d):
+    lines = uploads.data_lines(csv_lines(spark, d))
+    for df in (ingest.loaded_rows(lines), ingest.normalize_nulls(spark, d),
+               ingest.quarantine(csv_lines(spark, d))):
+        p = optimized(df)
+        assert p.count("split(") == 1, p
+
+
+def test_quarantine_filter_stays_above_the_reasons(spark, d):
+    p = optimized(ingest.quarantine(csv_lines(spark, d)))
+    assert p.index("Filter isnotnull(reason") < p.index("CollectMetrics")
