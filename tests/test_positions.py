@@ -27,6 +27,15 @@ def test_positions_are_dense_and_ordered(spark):
         assert len(got) == len(rows)
 
 
+def test_contiguous_positions_are_arithmetic(spark):
+    rows = [("big", n) for n in range(2, 5002)] + [("small", n) for n in range(2, 9)]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint").repartition(4)
+    got = position_in_group(df, "file_name", "line_no", "id", block_size=512)
+    assert "Window" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.file_name, r.line_no, r.id) for r in got.collect()) == sorted(
+        (f, n, n - 2) for f, n in rows)
+
+
 def _python_positions(rows, groups: bool):
     def key(r):
         # measure descending, NULL measures last; then key ascending, NULL keys first

@@ -7,7 +7,8 @@ each block's offset within its group (a running sum over blocks). Inside a
 block whose values are contiguous (the usual case for line numbers) the
 position is arithmetic; only blocks with gaps are numbered by a window, and
 that window is partitioned by (group, block), so no task sees more than one
-block of rows.
+block of rows. When the small block table shows no gaps at all, the rows
+are read once and no window is planned.
 """
 
 from __future__ import annotations
@@ -37,8 +38,11 @@ def position_in_group(df: DataFrame, group: str, order: str, name: str = "positi
     stats = materialize_small(stats.select(group, blk, "_offset", "_lo", "_dense"))
 
     joined = keyed.join(stats, [group, blk])
-    dense = joined.where(F.col("_dense")).withColumn(
-        name, (F.col("_offset") + F.col(order) - F.col("_lo")).cast("bigint"))
+    arithmetic = (F.col("_offset") + F.col(order) - F.col("_lo")).cast("bigint")
+    if stats.where(~F.col("_dense")).isEmpty():
+        # No block has gaps: one pass over the rows, with no window at all.
+        return joined.withColumn(name, arithmetic).drop(blk, "_offset", "_lo", "_dense")
+    dense = joined.where(F.col("_dense")).withColumn(name, arithmetic)
     in_block = Window.partitionBy(group, blk).orderBy(order)
     sparse = joined.where(~F.col("_dense")).withColumn(
         name, (F.col("_offset") + F.row_number().over(in_block) - 1).cast("bigint"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tillscope.functions import split_csv_line
-from tillscope.functions.csvtext import split_raw_fields
+from tillscope.functions.csvtext import split_raw_fields, unquote
 from tillscope.operators.joins import materialize_small
 from tillscope.schema import FACT_COLUMNS, REQUIRED_COLUMNS
 
@@ -107,7 +107,7 @@ def data_lines(lines: DataFrame, charset: str | None = None,
     text = _line_text(F.col("line"), F.col("line_no"), F.col("charset"), F.col("has_bom"))
     with_text = joined.withColumn("text", text).drop("line")
     return (with_text.withColumn("raw_fields", split_raw_fields(F.col("text")))
-            .withColumn("fields", split_csv_line(F.col("text")))
+            .withColumn("fields", F.transform("raw_fields", unquote))
             .withColumn("n_fields", F.size("raw_fields")))
 
 
