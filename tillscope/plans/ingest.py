@@ -116,7 +116,9 @@ def loaded_rows(lines: DataFrame, keep: tuple[str, ...] = (),
                 observation: Observation | None = None) -> DataFrame:
     """Typed fact rows of the accepted files' long-enough lines (what the load writes).
 
-    ``observation`` receives the counts of :func:`tillscope.operators.loading.line_counts`.
+    ``observation`` receives the counts of :func:`tillscope.operators.loading.line_counts`
+    from the first action run on the result, so that action should read every row (a write
+    or a count, not ``isEmpty`` or a limit).
     """
     kept = loading.kept_lines(lines, F.col("accepted") & ~loading.is_short(), observation)
     clean = loading.clean_cells(loading.raw_cells(kept, keep=keep), keep=keep)
@@ -191,7 +193,7 @@ def quarantine(lines: DataFrame, out_dir: str | None = None, charset: str | None
     """The raw lines the load drops or damages, with their reason, optionally kept as JSON.
 
     ``observation`` (a fresh one when omitted) receives :func:`reason_counts`
-    once an action has run. The observation also keeps the reason filter
+    from the first action run on the result, which should read every row. The observation also keeps the reason filter
     above the point where the reason is computed: pushed further down, the
     filter would inline the cleaning and typing of every cell, which a
     filter evaluates without sharing common subexpressions.
