@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillscope.plans import ingest, reports
 from tillscope.sources import uploads
-from tillscope.sources.tables import csv_lines
+from tillscope.sources.tables import csv_lines, spread_scan
 
 
 def plan(df) -> str:
@@ -60,3 +61,16 @@ def test_load_splits_each_line_once(spark, d):
 def test_quarantine_filter_stays_above_the_reasons(spark, d):
     p = optimized(ingest.quarantine(csv_lines(spark, d)))
     assert p.index("Filter isnotnull(reason") < p.index("CollectMetrics")
+
+
+def test_spread_scan_only_spreads_few_splits(spark, workdir):
+    slots = spark.sparkContext.defaultParallelism
+    one = os.path.join(workdir, "one")
+    spark.range(1000).coalesce(1).write.parquet(one)
+    spread = spread_scan(spark.read.parquet(one))
+    assert spread.rdd.getNumPartitions() == slots
+    assert "PushedFilters: [IsNotNull(id), GreaterThan(id,10)]" in plan(spread.where(F.col("id") > 10))
+    many = os.path.join(workdir, "many")
+    spark.range(1000).repartition(slots * 2).write.parquet(many)
+    wide = spark.read.parquet(many)
+    assert spread_scan(wide) is wide
