@@ -45,10 +45,12 @@ def write_csv(df: DataFrame, order: Sequence[Column], path: str,
               columns: Sequence[str] | None = None) -> DataFrame:
     """Write a report as one UTF-8 CSV file in the folder ``path``; return its lines.
 
-    The lines are computed once (checkpointed), then written in line order by
-    a single task. ``path`` must not exist yet.
+    The numbered rows already rest on the checkpointed sort of
+    :func:`csv_text`, so writing them and returning them recompute only a
+    broadcast join. They are written in line order by a single task.
+    ``path`` must not exist yet.
     """
-    lines = csv_text(df, order, columns).checkpoint(eager=True)
+    lines = csv_text(df, order, columns)
     (lines.repartition(1).sortWithinPartitions("line_no").select("line")
      .write.mode("errorifexists").option("lineSep", "\n").text(path))
     return lines
