@@ -74,3 +74,9 @@ def test_spread_scan_only_spreads_few_splits(spark, workdir):
     spark.range(1000).repartition(slots * 2).write.parquet(many)
     wide = spark.read.parquet(many)
     assert spread_scan(wide) is wide
+
+
+def test_normalisation_reads_the_lines_once(spark, d):
+    p = optimized(ingest.normalized_lines(csv_lines(spark, d)))
+    assert p.count("Relation [") == 1, p
+    assert p.count("split(") == 1, p
