@@ -32,8 +32,10 @@ from tillscope.llm.texts import map_texts, table_path
 SAMPLES = 2
 SEED = 7
 SPACE = "▁"
-SLICE_BYTES = 4 << 20
-CACHE_WORDS = 300_000
+SLICE_BYTES = 2 << 20
+# Lattices kept per cache generation, and built together.
+CACHE_WORDS = 180_000
+BUILD_WORDS = 1 << 14
 LONGEST_WORD = 60
 # No logarithm of an exponential variable made from 53 random bits is smaller.
 LEAST_NOISE = -38
@@ -85,13 +87,13 @@ class Pieces:
             new = words
         unseen = [w for w in new if w not in self.older]
         self.words.update((w, self.older[w]) for w in new if w in self.older)
-        self.words.update(zip(unseen, self.build(unseen)))
+        for start in range(0, len(unseen), BUILD_WORDS):
+            some = unseen[start:start + BUILD_WORDS]
+            self.words.update(zip(some, self.build(some)))
         return [self.words[w] for w in words]
 
     def build(self, words: list[str]) -> list[bytes]:
         """The edges of many words' lattices, node by node, each word after a blank."""
-        if not words:
-            return []
         sizes = np.fromiter(map(len, words), "int64", len(words)) + 1
         ends = np.cumsum(sizes)
         first = ends - sizes
@@ -241,7 +243,7 @@ class Search:
         self.paths.append(path)
         self.scores.append(float(shares.sum()))
         rivals = after + np.flatnonzero(taken[after:, OTHERS] > 0)
-        some = 50
+        some = 128
         while True:  # arrivals get later along the path; past a bound none can be among the first
             early = rivals[:some]
             arrival = self.noise(len(self.paths), early) - before[early] - np.log(taken[early, OTHERS], dtype="float64")
