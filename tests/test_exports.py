@@ -14,7 +14,10 @@ def test_csv_quotes_only_when_needed(spark, workdir):
     df = spark.createDataFrame(
         [("plain", Decimal("1.5")), ("a,b", Decimal("-2")), ('say "x"', Decimal("0")), ("  pad", Decimal("3.456"))],
         "brand string, total_sales decimal(18,4)")
-    lines = write_csv(df, [F.col("brand").asc()], f"{workdir}/out.csv")
+    by_brand = [F.col("brand").asc()]
+    write_csv(df.limit(1), by_brand, f"{workdir}/out.csv")
+    write_csv(df, by_brand, f"{workdir}/out.csv")  # takes the place of the first
+    lines = csv_text(df, by_brand)
     expected = ["brand,total_sales", "  pad,3.46", '"a,b",-2.00', "plain,1.50", '"say ""x""",0.00']
     assert [r.line for r in lines.orderBy("line_no").collect()] == expected
     assert [r.value for r in spark.read.text(f"{workdir}/out.csv").collect()] == expected

@@ -87,7 +87,7 @@ def test_resumed_refresh_equals_one_clean_refresh(spark, workdir):
     resumed = ReportStore(spark, f"{workdir}/resumed")
     resumed.write("province", counts(spark, [("old", 9), ("广东", 1)]))
     refresh.refresh(spark, log, resumed, f"{workdir}/stop-exports", "r1", only=("daily", "province"))
-    refresh.refresh(spark, log, resumed, f"{workdir}/resume-exports", "r1")
+    refresh.refresh(spark, log, resumed, f"{workdir}/stop-exports", "r1")
     assert rows_of(refresh.store_rows(resumed).collect()) == rows_of(refresh.store_rows(clean).collect())
     province_commits = resumed.commits("province").where(F.col("refresh_id") == "r1").count()
     assert province_commits == 1
@@ -100,5 +100,5 @@ def test_refresh_exports_in_report_order(spark, workdir):
     assert [r.value for r in province] == ["province,count", "北京,1", "广东,1"]
     brand = [r.value for r in spark.read.text(f"{workdir}/exports/stored_brand_sales.csv").collect()]
     assert brand == ["brand,total_sales,total_count", "x,7.50,2", "y,0.00,1"]
-    audit = spark.read.json(f"{workdir}/exports/stored_daily_sales.audit").first()
+    audit = spark.read.json(f"{workdir}/exports/stored_daily_sales.audit.json").first()
     assert Decimal(str(audit["total_sales"])) == Decimal("7.50")

@@ -22,7 +22,12 @@ def split_raw_fields(line: Column) -> Column:
     field into its text. Splitting is a code-generated ``split``, so it is
     cheap enough to use for counting fields on every line.
     """
-    return F.split(line, _OUTSIDE_QUOTES_COMMA, -1)
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    # An unclosed quote runs to the end of the line: close it for the split, then take the added quote off again.
+    closed = F.split(F.concat(line, F.lit('"')), _OUTSIDE_QUOTES_COMMA, -1)
+    last = F.element_at(closed, -1)
+    cut_off = F.concat(F.slice(closed, 1, F.size(closed) - 1), F.array(F.substring(last, F.lit(1), F.length(last) - 1)))
+    return F.when(quotes % 2 == 1, cut_off).otherwise(F.split(line, _OUTSIDE_QUOTES_COMMA, -1))
 
 
 def unquote(field: Column) -> Column:

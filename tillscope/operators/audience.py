@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, functions as F
 from tillscope.functions import age_band
 
 # Relative standard deviation of the HyperLogLog++ estimate of distinct buyers.
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.02
 
 
 def _province_buyers(purchases: DataFrame) -> DataFrame:

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-# Largest row count of a per-file or per-block side that is broadcast to every task.
-# Such rows are a few hundred bytes, so this stays within tens of megabytes.
-MAX_BROADCAST_ROWS = 200_000
+# Largest side, in bytes of its rows as text, that is broadcast to every task.
+MAX_BROADCAST_BYTES = 64 << 20
 
 
-def materialize_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Checkpoint a side table and broadcast it only if it has at most ``max_rows`` rows.
+def materialize_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Checkpoint a side table and broadcast it only if it takes at most ``max_bytes``.
 
     The checkpoint writes the table to the shared checkpoint folder, so later
     plans reuse it without rescanning its input and a lost executor does not
@@ -18,6 +17,7 @@ def materialize_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     Spark joins it with a shuffle (adaptive execution splits skewed keys).
     """
     kept = df.checkpoint(eager=True)
-    if kept.count() <= max_rows:
+    size = kept.agg(F.sum(F.octet_length(F.to_json(F.struct(*kept.columns))).cast("long"))).first()[0]
+    if (size or 0) <= max_bytes:
         return F.broadcast(kept)
     return kept

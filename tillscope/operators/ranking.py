@@ -39,9 +39,9 @@ def percent_of(count: str, total: str) -> Column:
 
     ``count`` and ``total`` are column names. The value is computed in integer
     hundredths, (20000 x count + total) div (2 x total), so a half rounds up
-    without any floating-point error.
+    without any floating-point error. A total of 0 has no shares: NULL.
     """
-    hundredths = F.expr(f"(CAST(`{count}` AS BIGINT) * 20000 + `{total}`) div (`{total}` * 2)")
+    hundredths = F.expr(f"(CAST(`{count}` AS BIGINT) * 20000 + `{total}`) div nullif(`{total}` * 2, 0)")
     return (hundredths.cast("decimal(9,0)") / F.lit(100)).cast(PERCENT)
 
 

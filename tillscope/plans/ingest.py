@@ -16,12 +16,13 @@ from tillscope.functions.csvtext import csv_line_from_array, unquote
 from tillscope.operators import loading
 from tillscope.operators.positions import position_in_group
 from tillscope.schema import FACT_COLUMNS, FACT_SCHEMA
-from tillscope.sinks.fact_table import load_fact_table
+from tillscope.sinks.fact_table import load_fact_table, replace_table
 from tillscope.sinks.files import write_lines_per_file
 from tillscope.sources import uploads
 from tillscope.sources.tables import csv_lines, purchases
 
 PREVIEW_LINES = 5
+PART_LINES = 1_000_000
 FACT_TABLE = "purchases"
 
 
@@ -130,10 +131,14 @@ def ingest(spark: SparkSession, lines: DataFrame, database: str, table: str = FA
     """Load raw upload lines into ``database.table``, replacing its content.
 
     Files whose header lacks a required name or holds an unknown one are
-    rejected whole; lines shorter than their header are dropped. When no row
-    survives, nothing is written and None is returned.
+    rejected whole and listed, with those names, in ``database.<table>_rejected``;
+    lines shorter than their header are dropped. When no row survives, the
+    fact table is not written and None is returned.
     """
-    rows = loaded_rows(uploads.data_lines(lines, charset))
+    profiles = uploads.profiles(lines, charset)
+    rejected = profiles.where(~F.col("accepted")).select("file_name", "missing", "unknown")
+    replace_table(rejected, database, f"{table}_rejected", location)
+    rows = loaded_rows(uploads.data_lines(lines, charset, profiles))
     if rows.isEmpty():
         return None
     return load_fact_table(rows, database, table, location)
@@ -252,18 +257,23 @@ def normalized_lines(lines: DataFrame, charset: str | None = None,
 def normalize(lines: DataFrame, out_dir: str | None = None, charset: str | None = None) -> DataFrame:
     """Normalised data lines; with ``out_dir``, also one UTF-8 CSV per upload.
 
-    Each upload's CSV is written under ``out_dir/file_name=<upload>/``: a header
-    ``id`` followed by the other header names, then one line per data line.
+    Each upload's CSV is written under ``out_dir/file_name=<upload>/``, a large one
+    in parts of ``PART_LINES`` lines: a header ``id`` followed by the other header
+    names, then one line per data line. Every part has the header, so reading
+    an upload's folder as CSV with headers gives exactly its lines.
     """
     profiles = uploads.profiles(lines, charset)
     result = normalized_lines(lines, charset, profiles)
     if out_dir:
         result = result.checkpoint(eager=True)
-        body = result.select("file_name", "line_no", csv_line_from_array(
+        part = F.floor(F.col("id") / PART_LINES).cast("bigint").alias("part")
+        body = result.select("file_name", part, "line_no", csv_line_from_array(
             F.concat(F.array(F.col("id").cast("string")), F.col("fields"))).alias("line"))
         names = F.concat(F.array(F.lit("id")), F.filter("header", lambda x: x != F.lit("id")))
-        heads = profiles.select("file_name", F.lit(1).cast("bigint").alias("line_no"),
-                                csv_line_from_array(names).alias("line"))
+        parts = result.select("file_name", part).distinct()
+        heads = parts.unionByName(profiles.select("file_name", F.lit(0).cast("bigint").alias("part"))).distinct().join(
+            profiles.select("file_name", csv_line_from_array(names).alias("line")), "file_name").withColumn(
+            "line_no", F.lit(1).cast("bigint"))
         write_lines_per_file(heads.unionByName(body), out_dir)
     return result
 

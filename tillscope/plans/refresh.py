@@ -22,7 +22,7 @@ from tillscope.operators import reports
 from tillscope.operators.ranking import top_k, with_position
 from tillscope.operators.reports import EXACT
 from tillscope.schema import REPORT_ORDER, REPORTS
-from tillscope.sinks.exports import write_csv, write_json
+from tillscope.sinks.exports import csv_text, write_csv, write_record
 from tillscope.sinks.report_store import ReportStore, as_report_rows
 from tillscope.sources.tables import purchases, stored_paths
 
@@ -84,7 +84,7 @@ def run_report(spark: SparkSession, log: DataFrame, store: ReportStore, report:
     if export_dir:
         write_csv(fresh, export_order(report), f"{export_dir}/{spec.table}.csv", spec.columns)
         if audit is not None:
-            write_json(audit, f"{export_dir}/{spec.table}.audit")
+            write_record(audit, f"{export_dir}/{spec.table}.audit.json")
     return fresh
 
 
@@ -199,8 +199,9 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     out = None
     for report in REPORT_ORDER:
         spec = REPORTS[report]
-        lines = write_csv(store.read(report), [F.col(spec.key).asc()], f"{exports}/{spec.table}.csv")
-        rows = lines.select(F.lit(spec.table).alias("table"), "line_no", "line")
+        table, by_key = store.read(report), [F.col(spec.key).asc()]
+        write_csv(table, by_key, f"{exports}/{spec.table}.csv")
+        rows = csv_text(table, by_key).select(F.lit(spec.table).alias("table"), "line_no", "line")
         out = rows if out is None else out.unionByName(rows)
     return out
 

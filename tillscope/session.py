@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Settings every job needs. GBK decoding needs the Java charset set, and a byte
 # sequence that is not valid in the file's charset becomes a replacement
@@ -41,6 +43,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there; any other fault is raised."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id that Spark gave the stream when its checkpoint was created; restarts keep it, other streams differ."""
+    return spark.read.schema("id string").json(f"{checkpoint_dir.rstrip('/')}/metadata").first()["id"]
+
+
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A folder path below the checkpoint root that no earlier run has used."""
     return f"{checkpoint_root(spark)}/tillscope-{label}-{uuid.uuid4().hex[:12]}"

@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
+from tillscope import session
+
 _COMMITS = T.StructType([
     T.StructField("batch_id", T.StringType()),
     T.StructField("folder", T.StringType()),
@@ -34,10 +35,7 @@ class BatchAppendTable:
         self.schema = schema
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_COMMITS).parquet(f"{self.root}/commits")
-        except AnalysisException:
-            return None
+        return session.read_if_present(self.spark, f"{self.root}/commits", _COMMITS)
 
     def committed(self, batch_id: str) -> bool:
         log = self._commits()

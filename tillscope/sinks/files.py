@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 
-def write_lines_per_file(lines: DataFrame, out_dir: str, file_col: str = "file_name",
+def write_lines_per_file(lines: DataFrame, out_dir: str, file_col: str = "file_name", part_col: str = "part",
                          order_col: str = "line_no", text_col: str = "line") -> None:
-    """Write each file's text lines, in order, under ``out_dir/<file_col>=<name>/``.
+    """Write each file's text lines, in order, under ``out_dir/<file_col>=<name>/<part_col>=<number>/``.
 
-    Rows are range-partitioned by (file, line), so one large file is written
-    by several tasks; its part files, read in name order, give its lines in
-    order. ``out_dir`` must not exist yet.
+    A part is one text file written by one task, so parts bound what a task
+    writes of a large file. ``out_dir`` must not exist yet.
     """
-    ordered = (lines.select(F.col(file_col), F.col(order_col), F.col(text_col).alias("value"))
-               .repartitionByRange(file_col, order_col)
-               .sortWithinPartitions(file_col, order_col)
-               .drop(order_col))
-    ordered.write.mode("errorifexists").partitionBy(file_col).text(out_dir)
+    ordered = (lines.select(F.col(file_col), F.col(part_col), F.col(order_col), F.col(text_col).alias("value"))
+               .repartition(file_col, part_col).sortWithinPartitions(file_col, part_col, order_col).drop(order_col))
+    ordered.write.mode("errorifexists").partitionBy(file_col, part_col).text(out_dir)

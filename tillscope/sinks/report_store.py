@@ -21,10 +21,10 @@ from __future__ import annotations
 import datetime
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 from pyspark.sql import types as T
 
+from tillscope import session
 from tillscope.schema import REPORTS, ReportSpec
 
 _COMMIT_SCHEMA = T.StructType([
@@ -64,10 +64,7 @@ class ReportStore:
 
     # -- reading -----------------------------------------------------------------
     def commits(self, report: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits_dir(report))
-        except AnalysisException:
-            return None
+        return session.read_if_present(self.spark, self._commits_dir(report), _COMMIT_SCHEMA)
 
     def _log(self, report: str) -> list:
         if report not in self._logs:
@@ -90,12 +87,8 @@ class ReportStore:
             return self._typed(spec, self.spark.read.schema(spec.schema).parquet(
                 self._version_dir(report, last["version"])))
         base = self.bases.get(report)
-        if base:
-            try:
-                return self._typed(spec, self.spark.read.parquet(base))
-            except AnalysisException:
-                return None
-        return None
+        table = session.read_if_present(self.spark, base) if base else None
+        return None if table is None else self._typed(spec, table)
 
     def exists(self, report: str) -> bool:
         return self.read(report) is not None

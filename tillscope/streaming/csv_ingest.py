@@ -6,8 +6,7 @@ last one and runs the same load as the batch job on them: charset
 detection, header checks, cleaning and typing. Its rows are appended to the
 fact table, and rejected uploads to a rejection table, each committed once
 per batch id. The stream's checkpoint records which files were processed,
-so a restart skips them and loses none. A batch read as fewer splits than
-there are task slots is spread over all of them before it is kept.
+so a restart skips them and loses none.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from tillscope.plans.ingest import loaded_rows
 from tillscope.schema import FACT_SCHEMA
 from tillscope.sinks.batch_table import BatchAppendTable
 from tillscope.sources import uploads
-from tillscope.sources.tables import spread_scan
 
 LINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -59,12 +57,11 @@ class StreamingLoad:
         reader = self.spark.readStream.schema(LINE_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        query_key = checkpoint_dir.rstrip("/").rsplit("/", 1)[-1]
 
         def each_batch(lines: DataFrame, batch_id: int) -> None:
-            batch = spread_scan(lines).persist()
+            batch = lines.persist()
             try:
-                self.load_batch(batch, f"{query_key}:{batch_id}")
+                self.load_batch(batch, f"{session.stream_id(self.spark, checkpoint_dir)}:{batch_id}")
             finally:
                 batch.unpersist()
 

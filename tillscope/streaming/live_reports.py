@@ -55,10 +55,9 @@ def maintain(report: str, stream: DataFrame, store: ReportStore, checkpoint_dir:
              available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start keeping ``report`` (daily, brand or province) up to date in ``store``."""
     aggregate, publish = LIVE[report]
-    query_key = checkpoint_dir.rstrip("/").rsplit("/", 1)[-1]
 
     def merge_batch(changed: DataFrame, batch_id: int) -> None:
-        batch_key = f"{query_key}:{batch_id}"
+        batch_key = f"{session.stream_id(changed.sparkSession, checkpoint_dir)}:{batch_id}"
         if store.applied(report, batch_key):
             return
         fresh = publish(changed).persist()
