@@ -114,6 +114,11 @@ def link_keys(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(keys)
 
 
+def differing_bits(a: np.ndarray, b) -> np.ndarray:
+    """Bits in which signed 64-bit fingerprints differ (numpy would count those of the absolute value)."""
+    return np.bitwise_count((a ^ b).view("uint64"))
+
+
 def nearest_links(values: np.ndarray, max_bits: int = MAX_BITS) -> list[tuple[int, int]]:
     """Link every value to the smallest one that it can reach by steps of at most ``max_bits`` bits."""
     links, unseen = [], np.ones(len(values), bool)
@@ -124,7 +129,7 @@ def nearest_links(values: np.ndarray, max_bits: int = MAX_BITS) -> list[tuple[in
         while queue:
             at = queue.pop()
             group.append(int(values[at]))
-            near = np.flatnonzero(unseen & (np.bitwise_count(values ^ values[at]) <= max_bits))
+            near = np.flatnonzero(unseen & (differing_bits(values, values[at]) <= max_bits))
             unseen[near] = False
             queue += near.tolist()
         least = min(group)
@@ -144,7 +149,7 @@ def _links_of_runs(batches):
         sizes = np.diff(np.r_[starts, len(rows)]) if len(starts) else np.array([], int)
         at = starts[sizes == 2]
         a, b = rows[at, 2], rows[at + 1, 2]
-        close = np.bitwise_count(a ^ b) <= MAX_BITS
+        close = differing_bits(a, b) <= MAX_BITS
         links = [*zip(a[close].tolist(), b[close].tolist())]
         for start, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
             links += nearest_links(np.unique(rows[start:start + size, 2]))
