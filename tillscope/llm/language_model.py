@@ -220,8 +220,6 @@ def score_documents(docs: DataFrame, folder: str, doc_id: str = "doc_id", text:
     vocabulary = words.groupBy("segment").agg(F.max("known").alias("known")).agg(F.sum("known")).first()[0] or 0
 
     pairs = count_slices(pages, segments, True)
-    pairs.write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
     filter_segments(pairs, CUTOFFS[0]).write.parquet(f"{folder}/filter")
     kept = spark.read.parquet(f"{folder}/filter")
     sizes = kept.select(F.posexplode("needed").alias("cutoff", "bytes")).groupBy("cutoff").agg(F.sum("bytes").alias("bytes"))
