@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Words kept per generation: the cache holds at most two generations.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 250_000
 
 # Words of these characters are lower-cased and split alike by the library's full pipeline and by the
 # steps below: ASCII, and the letters from À to ÿ, which have single-character lower-case forms.
