@@ -12,6 +12,8 @@ from pyspark.sql import Column, functions as F
 
 # A comma followed by an even number of double quotes up to the end of the line.
 _OUTSIDE_QUOTES_COMMA = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# A quote after a code point that is no character, and so never part of a text.
+_ADDED_QUOTE = '\uffff"'
 _NEEDS_QUOTES = '[,"\r\n]'
 
 
@@ -23,16 +25,16 @@ def split_raw_fields(line: Column) -> Column:
     cheap enough to use for counting fields on every line.
     """
     quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
-    # An unclosed quote runs to the end of the line: close it for the split, then take the added quote off again.
-    closed = F.split(F.concat(line, F.lit('"')), _OUTSIDE_QUOTES_COMMA, -1)
-    last = F.element_at(closed, -1)
-    cut_off = F.concat(F.slice(closed, 1, F.size(closed) - 1), F.array(F.substring(last, F.lit(1), F.length(last) - 1)))
-    return F.when(quotes % 2 == 1, cut_off).otherwise(F.split(line, _OUTSIDE_QUOTES_COMMA, -1))
+    # An unclosed quote runs to the end of the line: close it for the split, marked so that unquote can undo it.
+    closed = F.when(quotes % 2 == 1, F.concat(line, F.lit(_ADDED_QUOTE))).otherwise(line)
+    return F.split(closed, _OUTSIDE_QUOTES_COMMA, -1)
 
 
 def unquote(field: Column) -> Column:
     """A raw field's text: enclosing double quotes removed and doubled quotes made single."""
     return F.when(
+        field.endswith(_ADDED_QUOTE), F.substring(field, F.lit(1), F.length(field) - len(_ADDED_QUOTE)),
+    ).when(
         (F.length(field) >= 2) & field.startswith('"') & field.endswith('"'),
         F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')),
     ).otherwise(field)
