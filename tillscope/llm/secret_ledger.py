@@ -25,7 +25,8 @@ RULES = {
                           re.IGNORECASE | re.ASCII), 2, 6),
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     "hex": (re.compile(r"[0-9a-f]+"), 0, 24),
-    "private_key": (re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----"), 0, 1),
+    # With its body, if the closing line follows before any other line of dashes.
+    "private_key": (re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----)?"), 0, 1),
 }
 BASE_KINDS = ("assign", "access", "hex")
 # A text without any of these (lower case) holds no assignment.
@@ -66,8 +67,9 @@ def scan_documents(docs: DataFrame, ledger: str, doc_id: str = "doc_id", text: s
     share a blob, so a text held by a third of the rows is scanned once.
     """
     spark = docs.sparkSession
-    versions = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    addressed = versions.select("doc_id", F.sha2(F.col("text").cast("binary"), 256).alias("blob")).checkpoint()
+    versions = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn(
+        "blob", F.sha2(F.col("text").cast("binary"), 256))
+    addressed = versions.select("doc_id", "blob").checkpoint()
     seen = read_ledger(spark, ledger).where(F.col("rule_version") == RULE_VERSION)
     unseen = (addressed.groupBy("blob").agg(F.min(F.struct("doc_id")).getField("doc_id").alias("doc_id"))
               .join(seen.select("blob"), "blob", "left_anti"))
@@ -77,9 +79,9 @@ def scan_documents(docs: DataFrame, ledger: str, doc_id: str = "doc_id", text: s
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
         return pa.RecordBatch.from_arrays([batch.column("blob"), pa.array(found, kind)], names=["blob", "findings"])
 
-    # Rows without an id, or that repeat one, may hold another text than the one that stands for the blob.
-    texts = versions.join(unseen.hint("shuffle_hash"), versions.doc_id.eqNullSafe(unseen.doc_id)).select("blob", "text")
-    texts = texts.where(F.sha2(F.col("text").cast("binary"), 256) == F.col("blob"))
+    # Rows without an id, or that repeat one, may hold other texts: the blob belongs to the key.
+    texts = versions.join(unseen.hint("shuffle_hash"), (versions.blob == unseen.blob) & versions.doc_id.eqNullSafe(
+        unseen.doc_id)).select(versions.blob, "text")
     scanned = map_texts(texts, "text", scan, f"blob string, findings {FINDINGS}")
     scanned.select("blob", F.lit(RULE_VERSION).alias("rule_version"), "findings").write.mode("append").parquet(ledger)
 
