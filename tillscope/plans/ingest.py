@@ -19,7 +19,8 @@ from tillscope.schema import FACT_COLUMNS, FACT_SCHEMA
 from tillscope.sinks.fact_table import load_fact_table, replace_table
 from tillscope.sinks.files import write_lines_per_file
 from tillscope.sources import uploads
-from tillscope.sources.tables import csv_lines, purchases
+from tillscope.sources.csv_records import csv_records, ends_inside_quotes
+from tillscope.sources.tables import csv_files, csv_lines, purchases
 
 PREVIEW_LINES = 5
 PART_LINES = 1_000_000
@@ -127,16 +128,20 @@ def loaded_rows(lines: DataFrame, keep: tuple[str, ...] = (),
 
 
 def ingest(spark: SparkSession, lines: DataFrame, database: str, table: str = FACT_TABLE,
-           location: str | None = None, charset: str | None = None) -> DataFrame | None:
+           location: str | None = None, charset: str | None = None,
+           cut_off: DataFrame | None = None) -> DataFrame | None:
     """Load raw upload lines into ``database.table``, replacing its content.
 
     Files whose header lacks a required name or holds an unknown one are
     rejected whole and listed, with those names, in ``database.<table>_rejected``;
     lines shorter than their header are dropped. When no row survives, the
-    fact table is not written and None is returned.
+    fact table is not written and None is returned. ``cut_off`` names files that were
+    rejected before; they are listed as well, without header names.
     """
     profiles = uploads.profiles(lines, charset)
     rejected = profiles.where(~F.col("accepted")).select("file_name", "missing", "unknown")
+    if cut_off is not None:
+        rejected = rejected.unionByName(cut_off.select("file_name"), allowMissingColumns=True)
     replace_table(rejected, database, f"{table}_rejected", location)
     rows = loaded_rows(uploads.data_lines(lines, charset, profiles))
     if rows.isEmpty():
@@ -159,6 +164,31 @@ def ingest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded
 
 
+def staged_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records of whole CSV files, written once and read back, and the names of files that end inside quotes."""
+    cut_off = ends_inside_quotes(F.col("content"))
+    folder = session.new_run_folder(files.sparkSession, "csv-records")
+    csv_records(files.where(~cut_off)).write.parquet(folder)
+    return files.sparkSession.read.parquet(folder), files.where(cut_off).select("file_name")
+
+
+def ingest_files(spark: SparkSession, files: DataFrame, database: str, table: str = FACT_TABLE,
+                 location: str | None = None, charset: str | None = None) -> DataFrame | None:
+    """Load whole CSV files (``file_name``, ``content``) as :func:`ingest` does; quoted cells may hold line breaks.
+
+    A file that ends inside a quoted cell was cut off and is rejected whole.
+    """
+    records, cut_off = staged_records(files)
+    return ingest(spark, records, database, table, location, charset, cut_off)
+
+
+def multiline_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every whole upload, cells with line breaks included, into a fresh fact table and return its rows."""
+    database, location = run_database(spark, "ingest-files")
+    loaded = ingest_files(spark, csv_files(spark, data_dir), database, location=location)
+    return spark.createDataFrame([], FACT_SCHEMA) if loaded is None else loaded
+
+
 def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed purchase log into a named fact table (database created if absent)."""
     database, location = run_database(spark, "fact")

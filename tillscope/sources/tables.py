@@ -1,8 +1,8 @@
 """Parquet tables of a data folder.
 
 A data folder holds ``purchases.parquet`` (the typed fact table),
-``purchase_csv_lines.parquet`` (raw uploads, one row per physical line) and
-the six stored report tables ``stored_*.parquet``.
+``purchase_csv_lines.parquet`` (raw uploads, one row per physical line),
+``purchase_csv_files.parquet`` (whole uploads, one row per file) and the six stored report tables ``stored_*.parquet``.
 """
 
 from __future__ import annotations
@@ -33,6 +33,11 @@ def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "purchase_csv_lines")
 
 
+def csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole CSV uploads: ``file_name`` and the file's bytes, ``content``."""
+    return read_table(spark, data_dir, "purchase_csv_files")
+
+
 def stored_report(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
     """One stored report table, with its columns in declared order and types."""
     spec = REPORTS[report]
