@@ -2,9 +2,10 @@
 
 Counts are quantised to powers of two. A word pair of level q is put into one
 Bloom filter q times, once with each level from 1 to q; asking for level 1, 2, ...
-until one is absent gives the level back, never too low. The filter takes a few
-bits per pair, so every task scores whole texts against a broadcast copy. The
-counts of single words are exact.
+until one is absent gives the level back, never too low. The filter is cut by hash
+into segments of bounded size; the task that counts a segment's pairs builds its
+part and looks up the pairs of every page there, so a corpus of any size keeps
+all its pairs. The counts of single words are exact.
 
 A page is a run of documents, packed by the task that read it: its distinct
 words (as 64-bit hashes, sorted) and the words of each text as numbers into that
@@ -33,12 +34,8 @@ FOLDS, HELD_OUT = 7, 2
 PAGE_BYTES = 8 << 20
 # Hash functions per level, and bits per stored level: about one false level in sixteen look-ups of absent n-grams.
 PROBES, BITS_PER_LEVEL = 4, 6
-# The broadcast filter's largest size. Word pairs counted less often than the least count that fits are left out:
-# the model then knows their words, but not the pair.
-MAX_FILTER_BYTES = 96 << 20
 # Share of a pair's own frequency in its probability; the rest comes from the word alone.
 PAIR_SHARE = 0.4
-CUTOFFS = [1, 2, 3, 4, 6, 8, *(1 << i for i in range(4, 40))]
 SEGMENT_NGRAMS = 1 << 19
 
 SLICE_SCHEMA = "segment int, page string, grams array<long>, counts array<long>"
@@ -96,6 +93,15 @@ def _flat(batch: pa.RecordBatch, column: str, row: int) -> np.ndarray:
     return batch.column(column)[row].values.to_numpy(zero_copy_only=False)
 
 
+def page_pairs(sizes: np.ndarray, words: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where a page's word pairs end, its distinct pairs' hashes in signed order, and each pair's place among them."""
+    inner = np.ones(len(words), bool)
+    inner[np.cumsum(sizes) - sizes] = False
+    second, hashes = np.flatnonzero(inner), grams.view("uint64")
+    pairs = pair_hashes(hashes[words[second - 1]], hashes[words[second]]).view("int64")
+    return second, *np.unique(pairs, return_inverse=True)
+
+
 def count_slices(pages: DataFrame, segments: int, pairs: bool) -> DataFrame:
     """Training counts of each page's distinct words, or word pairs, cut by hash into ``segments``."""
     bounds = np.linspace(-2.0 ** 63, 2.0 ** 63, segments + 1)[1:-1].astype("int64")
@@ -107,11 +113,8 @@ def count_slices(pages: DataFrame, segments: int, pairs: bool) -> DataFrame:
                 sizes, trained = _flat(batch, "sizes", row), ~_flat(batch, "held_out", row).astype(bool)
                 kept = np.repeat(trained, sizes)
                 if pairs:
-                    inner = np.ones(len(words), bool)
-                    inner[np.cumsum(sizes) - sizes] = False
-                    second = np.flatnonzero(inner & kept)
-                    hashes = grams.view("uint64")
-                    grams, counts = np.unique(pair_hashes(hashes[words[second - 1]], hashes[words[second]]).view("int64"), return_counts=True)
+                    second, grams, places = page_pairs(sizes, words, grams)
+                    counts = np.bincount(places[kept[second]], minlength=len(grams))
                 else:
                     counts = np.bincount(words[kept], minlength=len(grams))
                     order = np.argsort(grams)  # signed order: segments are runs
@@ -153,52 +156,49 @@ def levels(counts: np.ndarray) -> np.ndarray:
     return np.where(counts > 0, np.floor(np.log2(np.maximum(counts, 1))) + 1, 0).astype("int64")
 
 
-def bit_places(grams: np.ndarray, level, probe: int, bits: int) -> np.ndarray:
-    """Where an n-gram's bit for a level and hash function lies in a segment of so many bits."""
+def bit_places(grams: np.ndarray, level: int, probe: int, bits: int) -> np.ndarray:
+    """Where an n-gram's bit for a level and hash function lies in a filter of so many bits."""
     value = grams.view("uint64") + np.asarray(level).astype("uint64") * np.uint64(0x9E3779B97F4A7C15) + np.uint64(probe * 0x632BE59BD9B4E019 % 2 ** 64)
     value = (value ^ value >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
     return ((value ^ value >> np.uint64(29)) >> np.uint64(11)) % np.uint64(bits)
 
 
-def filter_segments(slices_: DataFrame, least: int) -> DataFrame:
-    """The Bloom filter's segments, each sized by the levels it holds of n-grams counted at least ``least`` times."""
-    def build(table: pa.Table) -> pa.Table:
-        distinct, totals, _ = _totals(table)
-        kept = totals >= least
-        grams, level = distinct[kept], levels(totals[kept])
-        size = max(64, int(level.sum()) * BITS_PER_LEVEL + 7 & ~7)
-        field = np.zeros(size, bool)
-        for step in range(1, int(level.max(initial=0)) + 1):
-            for probe in range(PROBES):
-                field[bit_places(grams[level >= step], step, probe, size)] = True
-        needed = [int(levels(totals[totals >= count]).sum()) * BITS_PER_LEVEL // 8 for count in CUTOFFS]
-        return pa.table([table.column("segment").slice(0, 1), pa.array([np.packbits(field).tobytes()]), pa.array([needed])],
-                        names=["segment", "bits", "needed"])
-
-    return slices_.groupBy("segment").applyInArrow(build, "segment int, bits binary, needed array<long>")
-
-
 class CountFilter:
     """A log-frequency Bloom filter, read by asking for one level after another."""
 
-    def __init__(self, parts: list[bytes]):
-        self.sizes = np.array([len(p) * 8 for p in parts], "uint64")
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.bits = np.frombuffer(b"".join(parts), "uint8")
-        self.bounds = np.linspace(-2.0 ** 63, 2.0 ** 63, len(parts) + 1)[1:-1].astype("int64")
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        level = levels(counts)
+        self.bits = np.zeros(max(64, int(level.sum()) * BITS_PER_LEVEL + 7 & ~7), bool)
+        for step in range(1, int(level.max(initial=0)) + 1):
+            for probe in range(PROBES):
+                self.bits[bit_places(grams[level >= step], step, probe, len(self.bits))] = True
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """The middle of each n-gram's count range; 0 if it was not stored."""
-        part = np.searchsorted(self.bounds, grams, "right")
-        level, active, step = np.zeros(len(grams), "int64"), np.arange(len(grams)), 1
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """Each n-gram's level; 0 if it was not stored."""
+        level, active, step = np.zeros(len(grams), "uint8"), np.arange(len(grams)), 1
         while len(active):
             for probe in range(PROBES):
-                which = part[active]
-                place = bit_places(grams[active], step, probe, self.sizes[which]) + self.starts[which]
-                active = active[self.bits[place >> np.uint64(3)] >> (np.uint64(7) - (place & np.uint64(7))).astype("uint8") & 1 > 0]
+                active = active[self.bits[bit_places(grams[active], step, probe, len(self.bits))]]
             level[active] = step
             step += 1
-        return np.where(level > 0, 0.75 * 2.0 ** level - 0.5 * (level == 1), 0.0)
+        return level
+
+
+def pair_levels(slices_: DataFrame) -> DataFrame:
+    """Each page's slices with its word pairs' levels in the whole corpus, one byte each."""
+    def look_up(table: pa.Table) -> pa.Table:
+        distinct, totals, places = _totals(table)
+        found = CountFilter(distinct, totals).levels(distinct)[places]
+        offsets = np.r_[0, np.cumsum(pc.list_value_length(table.column("grams").combine_chunks()).to_numpy())].astype("int32")
+        packed = pa.Array.from_buffers(pa.binary(), table.num_rows, [None, pa.py_buffer(offsets), pa.py_buffer(found)])
+        return pa.table([table.column("segment"), table.column("page"), packed], names=["segment", "page", "levels"])
+
+    return slices_.groupBy("segment").applyInArrow(look_up, "segment int, page string, levels binary")
+
+
+def middle_counts(level: np.ndarray) -> np.ndarray:
+    """The middle of each level's count range; 0 for level 0."""
+    return np.where(level > 0, 0.75 * 2.0 ** level.astype("int64") - 0.5 * (level == 1), 0.0)
 
 
 def score_documents(docs: DataFrame, folder: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -219,19 +219,7 @@ def score_documents(docs: DataFrame, folder: str, doc_id: str = "doc_id", text:
     words = spark.read.parquet(f"{folder}/words")
     vocabulary = words.groupBy("segment").agg(F.max("known").alias("known")).agg(F.sum("known")).first()[0] or 0
 
-    pairs = count_slices(pages, segments, True)
-    filter_segments(pairs, CUTOFFS[0]).write.parquet(f"{folder}/filter")
-    kept = spark.read.parquet(f"{folder}/filter")
-    sizes = kept.select(F.posexplode("needed").alias("cutoff", "bytes")).groupBy("cutoff").agg(F.sum("bytes").alias("bytes"))
-    least = sizes.where(F.col("bytes") <= MAX_FILTER_BYTES).agg(F.min("cutoff")).first()[0] or 0
-    if least:
-        filter_segments(pairs, CUTOFFS[least]).write.parquet(f"{folder}/smaller-filter")
-        kept = spark.read.parquet(f"{folder}/smaller-filter")
-    held = {row.segment: row.bits for row in kept.select("segment", "bits").collect()}
-    shared = spark.sparkContext.broadcast([bytes(held.get(i, bytes(8))) for i in range(segments)])
-
     def score(batches):
-        pair_filter = CountFilter(shared.value)
         for batch in batches:
             for row in range(batch.num_rows):
                 sizes, numbers, grams = (_flat(batch, c, row) for c in ("sizes", "words", "grams"))
@@ -239,10 +227,9 @@ def score_documents(docs: DataFrame, folder: str, doc_id: str = "doc_id", text:
                 counts[np.argsort(grams)] = np.concatenate([_flat_of(part) for part in batch.column("slices")[row].values.field("counts")])
                 seen, ends = counts[numbers], np.cumsum(sizes)
                 alone = (seen + 1) / (train + vocabulary + 1)
-                hashes, inner = grams.view("uint64")[numbers], np.ones(len(numbers), bool)
-                inner[ends - sizes] = False
-                second = np.flatnonzero(inner)
-                pair = pair_filter.counts(pair_hashes(hashes[second - 1], hashes[second]).view("int64"))
+                second, _, places = page_pairs(sizes, numbers, grams)
+                level = np.frombuffer(b"".join(batch.column("pairs")[row].values.field("levels").to_pylist()), "uint8")
+                pair = middle_counts(level)[places]
                 before = np.maximum(seen[second - 1], 1)
                 share = np.where(seen[second - 1] > 0, PAIR_SHARE, 0.0)  # after an unknown word only the word itself counts
                 both = alone.copy()
@@ -255,8 +242,10 @@ def score_documents(docs: DataFrame, folder: str, doc_id: str = "doc_id", text:
                     names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     looked_up = words.groupBy("page").agg(F.sort_array(F.collect_list(F.struct("segment", "counts"))).alias("slices"))
+    pairs = pair_levels(count_slices(pages, segments, True)).groupBy("page").agg(
+        F.sort_array(F.collect_list(F.struct("segment", "levels"))).alias("pairs"))
     kind = docs.schema[doc_id].dataType.simpleString()
-    return pages.join(looked_up, "page").mapInArrow(
+    return pages.join(looked_up, "page").join(pairs, "page").mapInArrow(
         score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     ).withColumnRenamed("doc_id", doc_id)
 
