@@ -20,7 +20,7 @@ VOCABULARY = vocabulary_path("word_bpe_49k.json")
 PIECES = vocabulary_path("piece_bpe_32k.model")
 
 # Made up: texts with contractions, special strings, combining marks, control characters and long words.
-TEXTS = ["", None, "The cat sat.\nThe cat sat.", "Don't I'll WE'RE x'd", "<|endoftext|>!!<|startoftext|> a<|endof",
+TEXTS = ["", None, "The cat sat.\nThe cat sat.", "Don't I'll WE'RE x'd", "<|endoftext|>!!<|startoftext|> a<|endof", "a <|ENDOFTEXT|> b",
          "Ünïcödé ÀÉß İstanbul ΣΑΣ é x\x1cy\x85z 你好 🙂", "abc123 --->>>!!! ×÷ª²", "la" * 400 + " end", "  a \t b ▁x▁ "]
 
 

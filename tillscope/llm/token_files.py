@@ -14,7 +14,6 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
@@ -63,7 +62,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, doc_id: str
         number = TaskContext.get().partitionId()
         for batch in batches:
             for part in slices(batch, "text"):
-                ids, ends = map_words(pc.ascii_lower(part.column("text")), words)
+                ids, ends = map_words(part.column("text"), words)
                 ids = np.insert(ids, ends[1:], end_id)
                 ends = ends + np.arange(len(ends))
                 counts = np.diff(ends)
