@@ -1,11 +1,10 @@
 """Chat formatting by prefix-target expansion.
 
 Every assistant turn becomes an example of its own: all preceding turns are its
-context and only that reply is trainable. A conversation's contexts are
-prefixes of each other, so each example stores what it adds (the turns since the
-reply before it, and its own reply) and how many characters come before; the
-table grows with the turns, not with their square. ``with_context`` puts whole
-examples together.
+context and only that reply is trainable. An example is its ``context`` followed
+by its ``text``, which holds the turns since the reply before and the reply. As
+each example repeats the turns before it, a conversation's examples grow with the
+square of its turns.
 
 A turn is written ``<|im_start|>role<|im_sep|>text<|im_end|>`` and a line break.
 Inside roles and texts a backslash is doubled and ``<|`` becomes ``<\\|``, so no
@@ -29,9 +28,9 @@ def unescape(text: Column) -> Column:
 
 def training_examples(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn",
                       role: str = "role", text: str = "text") -> DataFrame:
-    """One row per assistant turn: ``reply`` (from 0), ``context_chars``, ``text``, ``loss_start``, ``loss_end``.
+    """One row per assistant turn: ``reply`` (from 0), ``context_chars``, ``text``, ``loss_start``, ``loss_end``, ``context``.
 
-    ``text`` holds the turns since the reply before; the loss span, in characters
+    ``context`` holds all turns up to the reply before, ``text`` holds the turns since the reply before; the loss span, in characters
     of ``text``, covers the reply's words alone. Turns after the last reply form
     one more row without a loss span. Turns are taken in order of number, then of role
     and text; repeated turns stay; a missing role or text is empty.
@@ -54,26 +53,21 @@ def training_examples(turns: DataFrame, conversation: str = "conv_id", turn: str
     return whole.select(
         F.col("conversation").alias(conversation), F.col("reply").cast("int").alias("reply"),
         F.coalesce(F.sum(F.length("text").cast("long")).over(before), F.lit(0)).alias("context_chars"),
-        "text", (end - F.col("chars")).alias("loss_start"), end.alias("loss_end"))
-
-
-def with_context(examples: DataFrame, conversation: str = "conv_id") -> DataFrame:
-    """``examples`` with ``context``, the text of all preceding turns."""
-    before = Window.partitionBy(conversation).orderBy("reply").rowsBetween(Window.unboundedPreceding, -1)
-    return examples.withColumn("context", F.array_join(F.collect_list("text").over(before), ""))
+        "text", (end - F.col("chars")).alias("loss_start"), end.alias("loss_end"),
+        F.array_join(F.collect_list("text").over(before), "").alias("context"))
 
 
 def read_conversations(examples: DataFrame, conversation: str = "conv_id") -> DataFrame:
     """Restore each conversation from its examples: ``turns`` (role, text), the trained texts, and the formatted size."""
+    reply = unescape(F.substring("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start")))
     whole = examples.groupBy(conversation).agg(
-        F.sort_array(F.collect_list(F.struct("reply", "text", "loss_start", "loss_end"))).alias("parts"))
-    written = F.split(F.array_join("parts.text", ""), r"<\|im_start\|>")
+        F.max_by(F.concat("context", "text"), "reply").alias("written"),  # the last example holds every turn
+        F.sort_array(F.collect_list(F.when(F.col("loss_end").isNotNull(), F.struct("reply", reply.alias("said"))))).alias("replies"))
+    written = F.split("written", r"<\|im_start\|>")
     turns = F.transform(F.slice(written, 2, F.size(written)), lambda turn: F.split(turn, r"<\|im_sep\|>|<\|im_end\|>"))
-    trained = F.transform(F.filter("parts", lambda p: p["loss_end"].isNotNull()), lambda p: unescape(
-        F.substring(p["text"], p["loss_start"] + 1, p["loss_end"] - p["loss_start"])))
     return whole.select(
         conversation, F.transform(turns, lambda t: F.struct(unescape(t[0]).alias("role"), unescape(t[1]).alias("text"))).alias("turns"),
-        trained.alias("trained"), F.length(F.array_join("parts.text", "")).cast("long").alias("formatted_chars"))
+        F.col("replies.said").alias("trained"), F.length("written").cast("long").alias("formatted_chars"))
 
 
 def conversation_digests(spark: SparkSession, turns: DataFrame, folder: str) -> DataFrame:
