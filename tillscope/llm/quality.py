@@ -35,8 +35,10 @@ BLANKS = " \t\n\v\f\r"
 # Share of a group that the covariance is estimated from, and how often it is refined.
 CORE_SHARE = 0.75
 STEPS = 5
-# Groups with fewer documents are judged with the others of their language, then of the corpus.
+# Groups with fewer documents are judged with the small ones of their language, then with all small ones, then
+# by the whole corpus.
 MIN_GROUP = 100
+WHOLE_CORPUS = "*"
 # A normally distributed document is rejected with this probability.
 TAIL = 1e-9
 
@@ -92,7 +94,7 @@ def document_statistics(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
 
 
 def assign_groups(stats: DataFrame) -> DataFrame:
-    """Name each (language, source) pair's group: itself, or a pool of the small ones; NULL if that is small too."""
+    """Name each (language, source) pair's group: itself, a pool of the small ones, or the whole corpus if that is small too."""
     pairs = stats.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
     small = F.col("n") < MIN_GROUP
     in_lang, everywhere = Window.partitionBy("lang"), Window.partitionBy()
@@ -102,7 +104,7 @@ def assign_groups(stats: DataFrame) -> DataFrame:
     return pairs.select(
         "lang", "source",
         F.when(~small, F.to_json(F.struct("lang", "source"))).when(~rest, F.to_json(F.struct("lang")))
-        .when(F.col("rest_n") >= MIN_GROUP, F.lit("{}")).alias("group"))
+        .when(F.col("rest_n") >= MIN_GROUP, F.lit("{}")).otherwise(F.lit(WHOLE_CORPUS)).alias("group"))
 
 
 def chi_square_quantile(probability: float, dimensions: int) -> float:
@@ -159,15 +161,19 @@ def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """Judge every document: its counts, ``base_failed``, its ``distance`` and whether it is ``kept``.
 
     A NULL or blank text has no words and fails. Documents in groups that stay
-    below ``MIN_GROUP`` even when pooled have no distance and are judged by the
-    plain rules alone. Repeated rows are judged alike, row by row.
+    below ``MIN_GROUP`` even when pooled are measured against the whole corpus.
+    Repeated rows are judged alike, row by row.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     stats = document_statistics(docs, doc_id, text, groups).withColumn("base_failed", failed).checkpoint()
     vectors = [F.when(~F.col("base_failed"), F.expr(value)).alias(name) for name, (value, _) in VECTOR.items()]
-    grouped = stats.join(materialize_small(assign_groups(stats.where("not base_failed"))), ["lang", "source"], "left")
+    named = materialize_small(assign_groups(stats.where("not base_failed")))
+    grouped = stats.join(named, ["lang", "source"], "left")
     points = grouped.select("group", *vectors).where("not isnull(group) and not isnull(length)")
+    alone = F.col("group") == WHOLE_CORPUS
+    if not named.where(alone).isEmpty():
+        points = points.where(~alone).union(points.withColumn("group", F.lit(WHOLE_CORPUS)))
     estimates = robust_estimates(points)
     # Half of normal data lies within the median; the estimate from a core is too narrow by this factor.
     widths = materialize_small(_with_distance(points, estimates).groupBy("group").agg(F.greatest(
