@@ -59,7 +59,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, folder: str, capacity: int
     """
     spark = docs.sparkSession
     pieces = tokenised_pieces(docs, vocabulary, capacity, doc_id, text)
-    pieces.withColumn("piece", F.monotonically_increasing_id()).write.parquet(folder)
+    pieces.withColumn("piece", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder)
     pieces = spark.read.parquet(folder)
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most ``capacity`` rows
     plan = plan_packing(histogram, capacity)
