@@ -29,17 +29,19 @@ from tillscope.llm.bpe import per_process, vocabulary_path
 from tillscope.llm.byte_vocabulary import ByteVocabulary, flat
 from tillscope.llm.texts import slices, table_path
 
-TOKENS_PER_STEP = 1 << 20
+# Text in a page, and tokens whose groups are written at once: what bounds a task's memory.
+PAGE_BYTES = 1 << 20
+TOKENS_PER_STEP = 1 << 18
 
 
-def aligned_runs(a: list[int], b: list[int]) -> tuple[list[int], list[int], list[int]]:
-    """Links of two rising lists of end offsets, as runs (place in ``a``, place in ``b``, length) along a diagonal.
+def aligned_runs(a: list[int], b: list[int]) -> list[int]:
+    """Links of two rising lists of end offsets, as runs along a diagonal: place in ``a``, place in ``b``, length, and so on.
 
     Both lists end with the same offset.
     """
     size, i, shift = len(a), 0, 0
     a, b = a + [-1], b + [-2]  # no comparison reaches beyond the ends
-    in_a, in_b, lengths = [], [], []
+    runs = []
     while i < size:
         if a[i] == b[i + shift]:
             start, step = i, 2
@@ -51,27 +53,23 @@ def aligned_runs(a: list[int], b: list[int]) -> tuple[list[int], list[int], list
                 step //= 2
                 if a[i:i + step] == b[i + shift:i + shift + step]:
                     i += step
-            in_a.append(start)
-            in_b.append(start + shift)
-            lengths.append(i - start)
+            runs += start, start + shift, i - start
         if i < size:
             j = i + shift
             while True:
-                in_a.append(i)
-                in_b.append(j)
-                lengths.append(1)
+                runs += i, j, 1
                 left, right = a[i], b[j]
                 i += left <= right
                 j += right <= left
                 if left == right:
                     break
             shift = j - i
-    return in_a, in_b, lengths
+    return runs
 
 
 def links(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places of every link in both token lists, in order, and whether the link ends its group."""
-    in_a, in_b, lengths = (np.array(part, "int64") for part in aligned_runs(ends_a.tolist(), ends_b.tolist()))
+    in_a, in_b, lengths = np.array(aligned_runs(ends_a.tolist(), ends_b.tolist()), "int64").reshape(-1, 3).T
     along = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     in_a, in_b = np.repeat(in_a, lengths) + along, np.repeat(in_b, lengths) + along
     return in_a, in_b, ends_a[in_a] == ends_b[in_b]
@@ -158,7 +156,7 @@ def align_documents(docs: DataFrame, byte_vocabulary: str, piece_model: str, doc
     def align(batches):
         page = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", PAGE_BYTES):
                 columns, (a, b, held) = align_texts(part.column("text").to_pylist(), per_process(TokenizerPair, byte_vocabulary, piece_model))
                 pairs = pa.StructArray.from_arrays([pa.array(v.astype("int32")) for v in (a, b, held)], fields=list(pair_type))
                 first = pa.ListArray.from_arrays(pa.array(np.r_[0, np.full(part.num_rows, len(a))], pa.int32()), pairs)

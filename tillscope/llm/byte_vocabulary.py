@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -38,7 +39,7 @@ class ByteVocabulary:
         ranks = {bytes(byte_of[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
         self.token_bytes = {i: token for token, i in ranks.items()}
         self.encoding = tiktoken.Encoding(path, pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens=special)
-        self.library = Tokenizer.from_file(path)
+        self.path = path
 
     def encode(self, texts: list[str], special: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts, and how many each text has.
@@ -47,6 +48,10 @@ class ByteVocabulary:
         """
         return flat([self.encode_text(text, special) for text in texts])
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
+
     def encode_text(self, text: str, special: bool) -> list[int]:
         if len(text) > LONG_TEXT:
             self.library.encode_special_tokens = not special
