@@ -34,11 +34,15 @@ def age_from_birth_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.join(buyers, "user_id").groupBy(age_band(age).alias("age_group")).agg(F.sum("count").alias("count"))
 
 
+def province_name(local: Column) -> Column:
+    """A province without trailing blanks and without the 省 or 市 at its end."""
+    return F.regexp_replace(F.regexp_replace(local, r"[ \t　]+\z", ""), r"(?<=.)[省市]\z", "")
+
+
 def province_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings of a province that differ only by a 省 or 市 at the end or by trailing blanks, with their rows."""
-    name = F.regexp_replace(F.regexp_replace("variant", "[ \t　]+$", ""), "(?<=.)[省市]$", "")
     counts = purchases(spark, data_dir).where("local is not null").groupBy(F.col("local").alias("variant")).count()
-    named = counts.withColumn("province", name).where("province != ''")
+    named = counts.withColumn("province", province_name(F.col("variant"))).where("province != ''")
     several = named.groupBy("province").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("province")
     return named.join(several, "province").select("province", "variant", "count")
 

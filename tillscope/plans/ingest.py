@@ -15,6 +15,7 @@ from tillscope.functions import truncate_event_date
 from tillscope.functions.csvtext import csv_line_from_array, unquote
 from tillscope.operators import loading
 from tillscope.operators.positions import position_in_group
+from tillscope.operators.upload_copies import files_with_copies
 from tillscope.schema import FACT_COLUMNS, FACT_SCHEMA
 from tillscope.sinks.fact_table import load_fact_table, replace_table
 from tillscope.sinks.files import write_lines_per_file
@@ -195,6 +196,11 @@ def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_fact_table(purchases(spark, data_dir), database, FACT_TABLE, location)
 
 
+def duplicate_files(lines: DataFrame) -> DataFrame:
+    """Uploads whose loaded rows another upload holds as well, whatever their names, encodings and order of lines or columns."""
+    return files_with_copies(loaded_rows(uploads.data_lines(lines), keep=("file_name",)))
+
+
 # Reasons a data line is quarantined, in the order they are checked.
 QUARANTINE_REASONS = ("rejected_file", "short_row", "bad_date", "bad_price", "bad_integer")
 
