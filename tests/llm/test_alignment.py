@@ -105,6 +105,17 @@ def test_aligned_documents_equal_a_brute_force_alignment(spark, workdir):
     assert found == dict(enumerate(brute_force(texts)))
 
 
+def test_aligned_tokens_and_groups_spell_the_text(spark):
+    docs = spark.createDataFrame([(1, "tokenization of words"), (2, None)], "id long, said string")
+    first, second = alignment.align_documents(docs, vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model"),
+                                              "id", "said").orderBy("id").collect()
+    assert second.tokens_a == second.group_a == []
+    library = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
+    pieces = sentencepiece.SentencePieceProcessor(model_file=vocabulary_path("piece_bpe_32k.model"))
+    assert library.decode(first.tokens_a) == " tokenization of words" and pieces.decode(first.tokens_b) == "tokenization of words"
+    assert (sum(first.group_a), sum(first.group_b)) == (len(first.tokens_a), len(first.tokens_b)) and len(first.group_a) == len(first.group_b)
+
+
 def test_alignment_of_an_empty_table_is_empty(spark, workdir):
     spark.range(0).select(F.col("id").alias("doc_id"), F.lit("x").alias("text")).write.parquet(f"{workdir}/documents.parquet")
     assert alignment.aligned_documents(spark, workdir).collect() == []

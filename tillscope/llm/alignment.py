@@ -16,6 +16,8 @@ holds is no heavier than a rare one.
 from __future__ import annotations
 
 import hashlib
+import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +31,10 @@ from tillscope.llm.bpe import per_process, vocabulary_path
 from tillscope.llm.byte_vocabulary import ByteVocabulary, flat
 from tillscope.llm.texts import slices, table_path
 
-# Text in a page, and tokens whose groups are written at once: what bounds a task's memory.
+# Text in a page: what bounds a task's memory.
 PAGE_BYTES = 1 << 20
-TOKENS_PER_STEP = 1 << 18
+# Blanks that do not stand alone between two words: they may share a token.
+BLANKS = re.compile("^ |  | $")
 
 
 def aligned_runs(a: list[int], b: list[int]) -> list[int]:
@@ -79,8 +82,10 @@ class TokenBytes:
     """The bytes of every id of a vocabulary, to join or measure many tokens at once."""
 
     def __init__(self, tokens: dict[int, bytes]):
-        self.tokens = pa.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], pa.binary())
-        self.sizes = np.fromiter((len(tokens.get(i, b"")) for i in range(max(tokens) + 1)), "int64")
+        spelt = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.tokens = pa.array(spelt, pa.binary())
+        self.sizes = np.fromiter(map(len, spelt), "int64")
+        self.begins_word = np.fromiter((token[:1] == b" " for token in spelt), bool)
 
     def joined(self, ids: np.ndarray) -> bytes:
         return joined(self.tokens, ids)
@@ -91,21 +96,51 @@ def joined(values: pa.Array, places: np.ndarray) -> bytes:
     return b"" if not len(places) else values.take(pa.array(places)).buffers()[2].to_pybytes()
 
 
+def spread(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of many parts in order, and how many each has, given where those of the distinct parts lie."""
+    counts = sizes[codes]
+    return ids[np.arange(counts.sum()) + np.repeat(starts[codes] - np.cumsum(counts) + counts, counts)], counts
+
+
 class TokenizerPair:
     def __init__(self, byte_vocabulary: str, piece_model: str):
         self.a = ByteVocabulary(byte_vocabulary)
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_model)
         self.bytes_a = TokenBytes(self.a.token_bytes)
-        self.bytes_b = TokenBytes({i: self.piece_bytes(i) for i in range(self.b.get_piece_size())})
+        pieces = {i: self.piece_bytes(i) for i in range(self.b.get_piece_size())}
+        self.bytes_b = TokenBytes(pieces)
+        # No token of either vocabulary then joins two words, so a page's distinct words are enough to encode.
+        self.by_word = not any(b" " in piece.lstrip(b" ") for piece in pieces.values())
 
     def piece_bytes(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
+    def encode_distinct(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The byte vocabulary's ids of distinct parts of texts, where each part's begin, and how many it has.
+
+        Single words are encoded in one go, and told apart by the ids that begin with a blank.
+        """
+        single = np.fromiter((bool(part) and " " not in part for part in parts), bool, len(parts))
+        starts, sizes = np.zeros((2, len(parts)), "int64")
+        ids, _ = self.a.encode(["".join(f" {part}" for part, alone in zip(parts, single) if alone)])
+        starts[single] = np.flatnonzero(self.bytes_a.begins_word[ids])
+        sizes[single] = np.diff(starts[single], append=len(ids))
+        whole, sizes[~single] = self.a.encode([part and " " + part for part, alone in zip(parts, single) if not alone])
+        starts[~single] = len(ids) + np.cumsum(sizes[~single]) - sizes[~single]
+        return np.r_[ids, whole], starts, sizes
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids and counts per text in both vocabularies; none where a tokenizer changes the text."""
-        ids_a, sizes_a = self.a.encode([" " + text if text else "" for text in texts])
-        ids_b, sizes_b = flat(self.b.encode(texts, num_threads=1))
+        parts = [text.split(" ") if self.by_word and text and not BLANKS.search(text) else [text] for text in texts]
+        coded = pa.array(chain.from_iterable(parts), pa.string()).dictionary_encode()
+        distinct, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        document = np.repeat(np.arange(len(texts)), [len(part) for part in parts])
+        ids_a, starts, sizes = self.encode_distinct(distinct)
+        ids_a, counts_a = spread(ids_a, starts, sizes, codes)
+        ids_b, sizes = flat(self.b.encode(distinct, num_threads=1))
+        ids_b, counts_b = spread(ids_b, np.cumsum(sizes) - sizes, sizes, codes)
+        sizes_a, sizes_b = (np.bincount(document, counts, len(texts)).astype("int64") for counts in (counts_a, counts_b))
         spelt = [" ".encode() + text.encode() if text else b"" for text in texts]
         whole = b"".join(spelt)
         if self.bytes_a.joined(ids_a) == whole and self.bytes_b.joined(ids_b) == whole:
@@ -140,7 +175,7 @@ def align_texts(texts: list[str], pair: TokenizerPair) -> tuple[list[pa.Array],
 
 
 def align_documents(docs: DataFrame, byte_vocabulary: str, piece_model: str, doc_id: str = "doc_id",
-                    text: str = "text") -> DataFrame:
+                    text: str = "text", digest: bool = False) -> DataFrame:
     """Each document's tokens in both vocabularies and how they group.
 
     ``tokens_a`` and ``tokens_b`` are the ids; ``group_a`` and ``group_b`` say how many tokens of each
@@ -148,7 +183,8 @@ def align_documents(docs: DataFrame, byte_vocabulary: str, piece_model: str, doc
     pairs, as places in the ``pairs`` of its page, with how often each is linked. The first document of a ``page``
     carries these ``pairs`` (ids, and the page's documents that hold the pair).
     Empty and NULL texts, and texts that a tokenizer would change, have no tokens. Write the result
-    before using it twice: pages follow the task that made them.
+    before using it twice: pages follow the task that made them. ``digest`` gives the groups' digest (see ``digested``) instead of tokens
+    and groups, which then never leave the task.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
     pair_type = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("docs", pa.int32())])
@@ -165,9 +201,15 @@ def align_documents(docs: DataFrame, byte_vocabulary: str, piece_model: str, doc
                     names=["page", "doc_id", "tokens_a", "tokens_b", "group_a", "group_b", "pair_slots", "pair_times", "pairs"])
                 page += 1
 
-    lists = ", ".join(f"{name} array<int>" for name in ("tokens_a", "tokens_b", "group_a", "group_b", "pair_slots", "pair_times"))
-    return docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text")).mapInArrow(
-        align, f"page long, doc_id {kind}, {lists}, pairs array<struct<a:int,b:int,docs:int>>").withColumnRenamed("doc_id", doc_id)
+    tokens = "tokens_a array<int>, tokens_b array<int>, group_a array<int>, group_b array<int>, "
+    schema = f"page long, doc_id {kind}, {'' if digest else tokens}pair_slots array<int>, pair_times array<int>, pairs array<struct<a:int,b:int,docs:int>>"
+    named = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
+    if digest:
+        aligned = named.mapInArrow(lambda batches: digested(align(batches), per_process(GroupWriter)),
+                                   f"{schema}, n_a long, n_b long, n_groups long, groups_sha256 string")
+    else:
+        aligned = named.mapInArrow(align, schema)
+    return aligned.withColumnRenamed("doc_id", doc_id)
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
@@ -177,15 +219,12 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     return counts.withColumn("best", F.col("count") == F.max("count").over(Window.partitionBy("a")))
 
 
-def score_links(aligned: DataFrame, documents: DataFrame, kept: list[str]) -> DataFrame:
-    """The ``kept`` columns of each document, with ``n_links``, ``n_best`` and ``count_sum`` over its links.
-
-    ``documents`` are the rows of ``aligned``, or others made of them that keep ``page``, ``pair_slots`` and ``pair_times``.
-    """
+def score_links(aligned: DataFrame, kept: list[str]) -> DataFrame:
+    """The ``kept`` columns of each aligned document, with ``n_links``, ``n_best`` and ``count_sum`` over its links."""
     pairs = aligned.select(F.col("page").alias("of_page"), F.posexplode("pairs").alias("slot", "pair"))
     known = (pairs.select("of_page", "slot", "pair.a", "pair.b").join(pair_counts(aligned), ["a", "b"])
              .select("of_page", "slot", "count", "best"))
-    documents = documents.select("page", "pair_slots", "pair_times", *kept)
+    documents = aligned.select("page", "pair_slots", "pair_times", *kept)
     schema = documents.select(*kept).schema.simpleString()[len("struct<"):-1]
 
     def score(documents: pa.Table, known: pa.Table) -> pa.Table:
@@ -230,34 +269,22 @@ class GroupWriter:
         return [text[start:max(start, end - 1)].to_pybytes() for start, end in zip(cuts, cuts[1:])]
 
 
-def digest_groups(aligned: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """Aligned documents with their token and group counts, and the SHA-256 of their groups' text ('' without any), in place of tokens."""
-    kind = aligned.schema[doc_id].dataType.simpleString()
-
-    def digest(batches):
-        for batch in batches:
-            size = np.diff(batch.column("tokens_a").offsets.to_numpy())
-            step = np.cumsum(size) // TOKENS_PER_STEP
-            for first, after in zip(starts := np.flatnonzero(np.diff(step, prepend=-1)), [*starts[1:], batch.num_rows]):
-                part = batch.slice(first, after - first)
-                lists = [part.column(name) for name in ("tokens_a", "tokens_b", "group_a", "group_b")]
-                sizes = [np.diff(column.offsets.to_numpy()) for column in lists]
-                texts = per_process(GroupWriter).texts(*(column.flatten().to_numpy() for column in lists), sizes[2])
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(name) for name in ("page", "doc_id", "pair_slots", "pair_times")),
-                     *(pa.array(sizes[k], pa.int64()) for k in (0, 1, 2)),
-                     pa.array([hashlib.sha256(t).hexdigest() if t else "" for t in texts])],
-                    names=["page", "doc_id", "pair_slots", "pair_times", "n_a", "n_b", "n_groups", "groups_sha256"])
-
-    return aligned.withColumnRenamed(doc_id, "doc_id").drop("pairs").mapInArrow(
-        digest, f"page long, doc_id {kind}, pair_slots array<int>, pair_times array<int>, "
-                "n_a long, n_b long, n_groups long, groups_sha256 string").withColumnRenamed("doc_id", doc_id)
+def digested(pages, writer: GroupWriter):
+    """Aligned pages with ``n_a``, ``n_b``, ``n_groups`` and the SHA-256 of the groups' text ('' without any) in place of the tokens."""
+    for page in pages:
+        lists = [page.column(name) for name in ("tokens_a", "tokens_b", "group_a", "group_b")]
+        sizes = [np.diff(column.offsets.to_numpy()) for column in lists]
+        texts = writer.texts(*(column.flatten().to_numpy() for column in lists), sizes[2])
+        kept = ["page", "doc_id", "pair_slots", "pair_times", "pairs"]
+        yield pa.RecordBatch.from_arrays(
+            [*(page.column(name) for name in kept), *(pa.array(sizes[k], pa.int64()) for k in (0, 1, 2)),
+             pa.array([hashlib.sha256(t).hexdigest() if t else "" for t in texts], pa.string())],
+            names=[*kept, "n_a", "n_b", "n_groups", "groups_sha256"])
 
 
 def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two vocabularies meet in every document, and how usual its links are in the whole corpus."""
     docs, folder = spark.read.parquet(table_path(data_dir, "documents")), session.new_run_folder(spark, "aligned")
-    align_documents(docs, vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model")).write.parquet(folder)
-    aligned = spark.read.parquet(folder)
-    counted = score_links(aligned, digest_groups(aligned), ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256"])
+    align_documents(docs, vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model"), digest=True).write.parquet(folder)
+    counted = score_links(spark.read.parquet(folder), ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256"])
     return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

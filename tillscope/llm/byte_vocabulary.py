@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import cached_property
 from itertools import chain
 
@@ -15,8 +16,8 @@ from tillscope.llm.bpe import byte_letters
 # How a byte-level vocabulary cuts text into pre-tokens: short English endings, letters, digits, other signs, blanks.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Longer texts go through the tokenizers library: the faster one runs out of stack in a million blanks.
-LONG_TEXT = 200_000
+# Texts with so many blanks in a row go through the tokenizers library: the faster one runs out of stack in a million.
+MANY_BLANKS = re.compile(r"\s{10000}")
 
 
 class ByteVocabulary:
@@ -53,7 +54,7 @@ class ByteVocabulary:
         return Tokenizer.from_file(self.path)
 
     def encode_text(self, text: str, special: bool) -> list[int]:
-        if len(text) > LONG_TEXT:
+        if len(text) > 10_000 and MANY_BLANKS.search(text):
             self.library.encode_special_tokens = not special
             return self.library.encode(text, add_special_tokens=False).ids
         return self.encoding.encode(text, allowed_special="all") if special else self.encoding.encode_ordinary(text)
