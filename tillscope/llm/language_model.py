@@ -1,21 +1,22 @@
-"""Language-model scores from a log-frequency Bloom filter of n-gram counts.
+"""A language model whose word-pair counts live in a log-frequency Bloom filter.
 
-Counts are quantised to powers of two. A word pair of level q is put into one
-Bloom filter q times, once with each level from 1 to q; asking for level 1, 2, ...
-until one is absent gives the level back, never too low. The filter is cut by hash
-into segments of bounded size; the task that counts a segment's pairs builds its
-part and looks up the pairs of every page there, so a corpus of any size keeps
-all its pairs. The counts of single words are exact.
+Counts are quantised to powers of two, rounded down. A word pair of level q is put into the filter
+q times, once with each level from 1 to q; asking for level 1, 2, ... until one is
+absent gives the level back. The counts of single words are exact.
+
+A model is trained once, stored, and scores any number of corpora. It grows with its corpus, so it is cut by
+hash into segments of bounded size: the words and pairs of a page of documents are sent to
+the workers that hold their segments, which probe the filter and send the levels back.
 
 A page is a run of documents, packed by the task that read it: its distinct
 words (as 64-bit hashes, sorted) and the words of each text as numbers into that
-list. Pages make the corpus counts cheap: what is shuffled is one count per
-page and distinct n-gram, never one row per word, and a frequent word is no
-heavier than a rare one. Two words with equal 64-bit hashes count as one.
+list. What is shuffled is one count per page and distinct n-gram, never one row per word, and a frequent
+word is no heavier than a rare one. Two words with equal 64-bit hashes count as one.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 
 import numpy as np
@@ -32,13 +33,11 @@ from tillscope.llm.texts import slices, table_path
 END_HASH = 0x5EED
 FOLDS, HELD_OUT = 7, 2
 PAGE_BYTES = 8 << 20
-# Hash functions per level, and bits per stored level: about one false level in sixteen look-ups of absent n-grams.
-PROBES, BITS_PER_LEVEL = 4, 6
 # Share of a pair's own frequency in its probability; the rest comes from the word alone.
 PAIR_SHARE = 0.4
 SEGMENT_NGRAMS = 1 << 19
-
-SLICE_SCHEMA = "segment int, page string, grams array<long>, counts array<long>"
+# Next words, of all words known, that the filter may wrongly find after any one word.
+FALSE_NEXT_WORDS = 0.01
 
 
 class WordHashes(GenerationCache):
@@ -58,8 +57,8 @@ def pair_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed ^ mixed >> np.uint64(32)
 
 
-def pack_pages(docs: DataFrame, folder: str, doc_id: str, text: str) -> None:
-    """Write the documents as pages: ids, fold, words per text, word numbers, and the distinct words' hashes."""
+def pack_pages(docs: DataFrame, folder: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Write the documents as pages to the new ``folder``: ids, fold, words per text, word numbers, and the distinct words' hashes."""
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def pack(batches):
@@ -87,6 +86,7 @@ def pack_pages(docs: DataFrame, folder: str, doc_id: str, text: str) -> None:
     named = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     named.mapInArrow(pack, f"page string, ids array<{kind}>, held_out array<boolean>, sizes array<long>, "
                      "words array<int>, grams array<long>").write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
 
 
 def _flat(batch: pa.RecordBatch, column: str, row: int) -> np.ndarray:
@@ -102,53 +102,51 @@ def page_pairs(sizes: np.ndarray, words: np.ndarray, grams: np.ndarray) -> tuple
     return second, *np.unique(pairs, return_inverse=True)
 
 
-def count_slices(pages: DataFrame, segments: int, pairs: bool) -> DataFrame:
-    """Training counts of each page's distinct words, or word pairs, cut by hash into ``segments``."""
+def page_parts(pages: DataFrame, segments: int, pairs: bool, training: bool) -> DataFrame:
+    """Each page's distinct words, or word pairs, as one row per segment that holds any of them.
+
+    ``grams`` are in signed order of their hashes, which ascends with the ``segment``. For ``training`` only those of
+    training documents are given, with their ``counts``.
+    """
     bounds = np.linspace(-2.0 ** 63, 2.0 ** 63, segments + 1)[1:-1].astype("int64")
 
-    def count(batches):
+    def cut(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                words, grams = _flat(batch, "words", row), _flat(batch, "grams", row)
-                sizes, trained = _flat(batch, "sizes", row), ~_flat(batch, "held_out", row).astype(bool)
-                kept = np.repeat(trained, sizes)
+                words, grams, sizes = (_flat(batch, name, row) for name in ("words", "grams", "sizes"))
+                trained = np.repeat(~_flat(batch, "held_out", row).astype(bool), sizes)
                 if pairs:
                     second, grams, places = page_pairs(sizes, words, grams)
-                    counts = np.bincount(places[kept[second]], minlength=len(grams))
+                    counts = np.bincount(places[trained[second]], minlength=len(grams))
                 else:
-                    counts = np.bincount(words[kept], minlength=len(grams))
-                    order = np.argsort(grams)  # signed order: segments are runs
+                    counts, order = np.bincount(words[trained], minlength=len(grams)), np.argsort(grams)
                     grams, counts = grams[order], counts[order]
-                cuts = [0, *np.searchsorted(grams, bounds).tolist(), len(grams)]
-                offsets = pa.array(cuts, pa.int32())
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.arange(segments, dtype="int32")), pa.array([batch.column("page")[row].as_py()] * segments),
-                    pa.ListArray.from_arrays(offsets, pa.array(grams)),
-                    pa.ListArray.from_arrays(offsets, pa.array(counts.astype("int64")))], names=["segment", "page", "grams", "counts"])
-
-    return pages.select("page", "held_out", "sizes", "words", "grams").mapInArrow(count, SLICE_SCHEMA)
-
-
-def _totals(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A segment's distinct n-grams, their summed counts, and the place of each of its entries among them."""
-    grams = table.column("grams").combine_chunks().flatten().to_numpy()
-    counts = table.column("counts").combine_chunks().flatten().to_numpy()
+                if training:
+                    grams, counts = grams[counts > 0], counts[counts > 0]
+                cuts = np.r_[0, np.searchsorted(grams, bounds), len(grams)]
+                filled = np.flatnonzero(np.diff(cuts)).astype("int32")
+                offsets = pa.array(np.r_[cuts[filled], len(grams)], pa.int32())
+                columns = [pa.array(filled), pa.array([batch.column("page")[row].as_py()] * len(filled), pa.string()),
+                           pa.ListArray.from_arrays(offsets, pa.array(grams))]
+                names = ["segment", "page", "grams"]
+                if training:
+                    columns, names = [*columns, pa.ListArray.from_arrays(offsets, pa.array(counts.astype("int64")))], [*names, "counts"]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    return pages.select("page", "held_out", "sizes", "words", "grams").mapInArrow(
+        cut, "segment int, page string, grams array<long>" + ", counts array<long>" * training)
+
+
+def _whole(column: pa.ChunkedArray) -> np.ndarray:
+    """All numbers of a column of lists; none for a table without rows."""
+    return column.combine_chunks().flatten().to_numpy() if len(column) else np.zeros(0, "int64")
+
+
+def _totals(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A segment's distinct n-grams, ascending, and their summed counts."""
+    grams, counts = _whole(table.column("grams")), _whole(table.column("counts"))
     distinct, places = np.unique(grams, return_inverse=True)
-    return distinct, np.bincount(places, counts, len(distinct)).astype("int64"), places
-
-
-def word_counts(slices_: DataFrame) -> DataFrame:
-    """Each page's slices with its words' counts in the whole corpus, and the segment's number of known words."""
-    def look_up(table: pa.Table) -> pa.Table:
-        _, totals, places = _totals(table)
-        offsets = np.r_[0, np.cumsum(pc.list_value_length(table.column("grams").combine_chunks()).to_numpy())]
-        known = int((totals > 0).sum())
-        return pa.table([table.column("segment"), table.column("page"), table.column("grams"),
-                         pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(totals[places])),
-                         pa.array([known] * table.num_rows, pa.int64())],
-                        names=["segment", "page", "grams", "counts", "known"])
-
-    return slices_.groupBy("segment").applyInArrow(look_up, f"{SLICE_SCHEMA}, known long")
+    return distinct, np.bincount(places, counts, len(distinct)).astype("int64")
 
 
 def levels(counts: np.ndarray) -> np.ndarray:
@@ -156,84 +154,146 @@ def levels(counts: np.ndarray) -> np.ndarray:
     return np.where(counts > 0, np.floor(np.log2(np.maximum(counts, 1))) + 1, 0).astype("int64")
 
 
-def bit_places(grams: np.ndarray, level: int, probe: int, bits: int) -> np.ndarray:
-    """Where an n-gram's bit for a level and hash function lies in a filter of so many bits."""
-    value = grams.view("uint64") + np.asarray(level).astype("uint64") * np.uint64(0x9E3779B97F4A7C15) + np.uint64(probe * 0x632BE59BD9B4E019 % 2 ** 64)
-    value = (value ^ value >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
-    return ((value ^ value >> np.uint64(29)) >> np.uint64(11)) % np.uint64(bits)
+def least_counts(level: np.ndarray) -> np.ndarray:
+    """The smallest count of each level; 0 for level 0."""
+    return np.where(level > 0, 2.0 ** (level.astype("int64") - 1), 0.0)
 
 
 class CountFilter:
     """A log-frequency Bloom filter, read by asking for one level after another."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+    def __init__(self, bits: np.ndarray, probes: int):
+        self.bits, self.probes = bits, probes
+
+    @classmethod
+    def of(cls, grams: np.ndarray, counts: np.ndarray, probes: int) -> CountFilter:
+        """The filter that holds these counts, half of its bits set."""
         level = levels(counts)
-        self.bits = np.zeros(max(64, int(level.sum()) * BITS_PER_LEVEL + 7 & ~7), bool)
+        size = max(64, math.ceil(int(level.sum()) * probes / math.log(2)) + 7 & ~7)
+        made = cls(np.zeros(size, bool), probes)
         for step in range(1, int(level.max(initial=0)) + 1):
-            for probe in range(PROBES):
-                self.bits[bit_places(grams[level >= step], step, probe, len(self.bits))] = True
+            for place in made.places(grams[level >= step], step):
+                made.bits[place] = True
+        return made
+
+    def places(self, grams: np.ndarray, step: int):
+        """The bits that stand for n-grams having at least the level ``step``, one array per probe."""
+        value = grams.view("uint64") + np.uint64(step * 0x9E3779B97F4A7C15 % 2 ** 64)
+        value = (value ^ value >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+        value ^= value >> np.uint64(29)
+        first, stride = value >> np.uint64(32), value & np.uint64(0xFFFFFFFF) | np.uint64(1)
+        for probe in range(self.probes):
+            yield (first + np.uint64(probe) * stride) % np.uint64(len(self.bits))
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """Each n-gram's level; 0 if it was not stored."""
         level, active, step = np.zeros(len(grams), "uint8"), np.arange(len(grams)), 1
         while len(active):
-            for probe in range(PROBES):
-                active = active[self.bits[bit_places(grams[active], step, probe, len(self.bits))]]
+            held = np.ones(len(active), bool)
+            for place in self.places(grams[active], step):
+                held &= self.bits[place]
+            active = active[held]
             level[active] = step
             step += 1
         return level
 
 
-def pair_levels(slices_: DataFrame) -> DataFrame:
-    """Each page's slices with its word pairs' levels in the whole corpus, one byte each."""
-    def look_up(table: pa.Table) -> pa.Table:
-        distinct, totals, places = _totals(table)
-        found = CountFilter(distinct, totals).levels(distinct)[places]
-        offsets = np.r_[0, np.cumsum(pc.list_value_length(table.column("grams").combine_chunks()).to_numpy())].astype("int32")
-        packed = pa.Array.from_buffers(pa.binary(), table.num_rows, [None, pa.py_buffer(offsets), pa.py_buffer(found)])
-        return pa.table([table.column("segment"), table.column("page"), packed], names=["segment", "page", "levels"])
+def train_model(pages: DataFrame, folder: str) -> None:
+    """Learn from the pages' training documents and write the model to the new ``folder``.
 
-    return slices_.groupBy("segment").applyInArrow(look_up, "segment int, page string, levels binary")
-
-
-def middle_counts(level: np.ndarray) -> np.ndarray:
-    """The middle of each level's count range; 0 for level 0."""
-    return np.where(level > 0, 0.75 * 2.0 ** level.astype("int64") - 0.5 * (level == 1), 0.0)
+    ``words`` holds each segment's word hashes and counts, ``pairs`` its part of the filter, ``totals`` one row of figures.
+    """
+    tokens = F.expr("aggregate(zip_with(sizes, held_out, (n, h) -> if(h, 0L, n)), 0L, (a, b) -> a + b)")
+    train = pages.agg(F.coalesce(F.sum(tokens), F.lit(0))).first()[0]
+    segments = max(16, -(-train // SEGMENT_NGRAMS))
+
+    def add_words(table: pa.Table) -> pa.Table:
+        return pa.table([table.column("segment")[:1], *(pa.array([v]) for v in _totals(table))], names=["segment", "grams", "counts"])
+
+    page_parts(pages, segments, False, True).groupBy("segment").applyInArrow(
+        add_words, "segment int, grams array<long>, counts array<long>").write.parquet(f"{folder}/words")
+    vocabulary = pages.sparkSession.read.parquet(f"{folder}/words").agg(F.coalesce(F.sum(F.size("grams").cast("long")), F.lit(0))).first()[0]
+    # An absent pair is found if all of its bits happen to be set, each by one half.
+    probes = max(4, math.ceil(math.log2(max(1, vocabulary) / FALSE_NEXT_WORDS)))
+
+    def add_pairs(table: pa.Table) -> pa.Table:
+        bits = CountFilter.of(*_totals(table), probes).bits
+        return pa.table([table.column("segment")[:1], pa.array([np.packbits(bits).tobytes()], pa.binary())], names=["segment", "bits"])
+
+    page_parts(pages, segments, True, True).groupBy("segment").applyInArrow(
+        add_pairs, "segment int, bits binary").write.parquet(f"{folder}/pairs")
+    pages.sparkSession.createDataFrame([(train, vocabulary, segments, probes)], "tokens long, words long, segments int, probes int").coalesce(
+        1).write.parquet(f"{folder}/totals")
+
+
+def _answers(table: pa.Table, kind: int, values: np.ndarray) -> pa.Table:
+    """One row per page part with the bytes of what was found for its n-grams."""
+    sizes = pc.list_value_length(table.column("grams")).to_numpy()
+    offsets = np.r_[0, np.cumsum(sizes)] * values.itemsize
+    found = pa.Array.from_buffers(pa.large_binary(), table.num_rows, [None, pa.py_buffer(offsets.astype("int64")), pa.py_buffer(values)])
+    return pa.table([table.column("page"), pa.array([kind] * table.num_rows, pa.int32()), table.column("segment"), found.cast(pa.binary())],
+                    names=["page", "kind", "segment", "found"])
+
+
+def look_up(pages: DataFrame, model: str, segments: int, probes: int) -> DataFrame:
+    """Per page, what the model holds for its distinct words (``kind`` 0: counts) and word pairs (1: levels), by segment."""
+    def words(asked: pa.Table, held: pa.Table) -> pa.Table:
+        grams, known, counts = _whole(asked.column("grams")), _whole(held.column("grams")), _whole(held.column("counts"))
+        place = np.searchsorted(known, grams)
+        place[place == len(known)] = 0
+        found = counts[place] * (known[place] == grams) if len(known) else np.zeros(len(grams), "int64")
+        return _answers(asked, 0, found)
+
+    def pairs(asked: pa.Table, held: pa.Table) -> pa.Table:
+        grams = _whole(asked.column("grams"))
+        if not held.num_rows:
+            return _answers(asked, 1, np.zeros(len(grams), "uint8"))
+        bits = np.unpackbits(np.frombuffer(held.column("bits")[0].as_py(), "uint8")).view(bool)
+        return _answers(asked, 1, CountFilter(bits, probes).levels(grams))
+
+    found = None
+    for name, find in (("words", words), ("pairs", pairs)):
+        held = pages.sparkSession.read.parquet(f"{model}/{name}").withColumnRenamed("segment", "part")
+        asked = page_parts(pages, segments, name == "pairs", False)
+        answers = asked.groupBy("segment").cogroup(held.groupBy("part")).applyInArrow(find, "page string, kind int, segment int, found binary")
+        found = answers if found is None else found.unionByName(answers)
+    return found.groupBy("page").agg(F.sort_array(F.collect_list(F.struct("kind", "segment", "found"))).alias("found"))
+
+
+def next_word_probability(before: np.ndarray, pair: np.ndarray, alone: np.ndarray) -> np.ndarray:
+    """Probability of a word after one seen ``before`` times: the ``pair``'s frequency mixed with the word's own probability ``alone``.
+
+    Over all next words it adds up to 1 at most, since stored pair counts are never above the true ones. After an unknown
+    word only the word itself counts.
+    """
+    share = np.where(before > 0, PAIR_SHARE, 0.0)
+    return share * np.minimum(pair / np.maximum(before, 1), 1) + (1 - share) * alone
 
 
-def score_documents(docs: DataFrame, folder: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Score every whole text with a model learnt from the documents that are not held out.
+def score_pages(pages: DataFrame, model: str) -> DataFrame:
+    """Score every text of ``pages`` with the stored ``model``.
 
-    Columns: the id, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (seen
+    Columns: ``doc_id``, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (seen
     in training), ``train_tokens``, ``base_score`` (add-one word frequencies) and
-    ``score`` (words and word pairs), both sums of log10 probabilities. A NULL text is
-    a lone end. ``folder`` must be new; it keeps the packed pages and counts.
+    ``score`` (words and word pairs), both sums of log10 probabilities.
     """
-    spark = docs.sparkSession
-    pack_pages(docs, f"{folder}/pages", doc_id, text)
-    pages = spark.read.parquet(f"{folder}/pages")
-    tokens = F.expr("aggregate(zip_with(sizes, held_out, (n, h) -> if(h, 0L, n)), 0L, (a, b) -> a + b)")
-    train, total = pages.agg(F.coalesce(F.sum(tokens), F.lit(0)), F.coalesce(F.sum(F.size("words").cast("long")), F.lit(0))).first()
-    segments = max(16, -(-total // SEGMENT_NGRAMS))
-    word_counts(count_slices(pages, segments, False)).write.parquet(f"{folder}/words")
-    words = spark.read.parquet(f"{folder}/words")
-    vocabulary = words.groupBy("segment").agg(F.max("known").alias("known")).agg(F.sum("known")).first()[0] or 0
+    train, vocabulary, segments, probes = pages.sparkSession.read.parquet(f"{model}/totals").first()
 
     def score(batches):
         for batch in batches:
             for row in range(batch.num_rows):
                 sizes, numbers, grams = (_flat(batch, c, row) for c in ("sizes", "words", "grams"))
-                counts = np.empty(len(grams), "int64")  # slices come in signed order of the hashes
-                counts[np.argsort(grams)] = np.concatenate([_flat_of(part) for part in batch.column("slices")[row].values.field("counts")])
-                seen, ends = counts[numbers], np.cumsum(sizes)
+                parts = batch.column("found")[row].values
+                kinds, found = parts.field("kind").to_pylist(), parts.field("found").to_pylist()
+                counts, level = (np.frombuffer(b"".join(f for k, f in zip(kinds, found) if k == kind), dtype)
+                                 for kind, dtype in ((0, "int64"), (1, "uint8")))
+                seen = np.empty(len(grams), "int64")
+                seen[np.argsort(grams)] = counts  # parts come in signed order of the hashes
+                seen, ends = seen[numbers], np.cumsum(sizes)
                 alone = (seen + 1) / (train + vocabulary + 1)
                 second, _, places = page_pairs(sizes, numbers, grams)
-                level = np.frombuffer(b"".join(batch.column("pairs")[row].values.field("levels").to_pylist()), "uint8")
-                pair = middle_counts(level)[places]
-                before = np.maximum(seen[second - 1], 1)
-                share = np.where(seen[second - 1] > 0, PAIR_SHARE, 0.0)  # after an unknown word only the word itself counts
                 both = alone.copy()
-                both[second] = share * np.minimum(pair / before, 1) + (1 - share) * alone[second]
+                both[second] = next_word_probability(seen[second - 1], least_counts(level)[places], alone[second])
                 add = lambda values: np.add.reduceat(values, ends - sizes)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("ids")[row].values, batch.column("held_out")[row].values, pa.array(sizes),
@@ -241,17 +301,19 @@ def score_documents(docs: DataFrame, folder: str, doc_id: str = "doc_id", text:
                     pa.array(add(np.log10(alone))), pa.array(add(np.log10(both)))],
                     names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    looked_up = words.groupBy("page").agg(F.sort_array(F.collect_list(F.struct("segment", "counts"))).alias("slices"))
-    pairs = pair_levels(count_slices(pages, segments, True)).groupBy("page").agg(
-        F.sort_array(F.collect_list(F.struct("segment", "levels"))).alias("pairs"))
-    kind = docs.schema[doc_id].dataType.simpleString()
-    return pages.join(looked_up, "page").join(pairs, "page").mapInArrow(
-        score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    ).withColumnRenamed("doc_id", doc_id)
+    kind = pages.schema["ids"].dataType.elementType.simpleString()
+    return pages.join(look_up(pages, model, segments, probes), "page").mapInArrow(
+        score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
-def _flat_of(part: pa.ListScalar) -> np.ndarray:
-    return part.values.to_numpy(zero_copy_only=False)
+def score_documents(docs: DataFrame, folder: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Train on the documents that are not held out and score all of them (see ``score_pages``).
+
+    A NULL text is a lone end. ``folder`` must be new; it keeps the packed ``pages`` and the ``model``.
+    """
+    pages = pack_pages(docs, f"{folder}/pages", doc_id, text)
+    train_model(pages, f"{folder}/model")
+    return score_pages(pages, f"{folder}/model").withColumnRenamed("doc_id", doc_id)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
