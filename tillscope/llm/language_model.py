@@ -85,7 +85,7 @@ def pack_pages(docs: DataFrame, folder: str, doc_id: str = "doc_id", text: str =
 
     named = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     named.mapInArrow(pack, f"page string, ids array<{kind}>, held_out array<boolean>, sizes array<long>, "
-                     "words array<int>, grams array<long>").write.parquet(folder)
+                     "words array<int>, grams array<long>").write.option("compression", "zstd").parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
 
@@ -102,11 +102,11 @@ def page_pairs(sizes: np.ndarray, words: np.ndarray, grams: np.ndarray) -> tuple
     return second, *np.unique(pairs, return_inverse=True)
 
 
-def page_parts(pages: DataFrame, segments: int, pairs: bool, training: bool) -> DataFrame:
+def page_parts(pages: DataFrame, segments: int, pairs: bool) -> DataFrame:
     """Each page's distinct words, or word pairs, as one row per segment that holds any of them.
 
-    ``grams`` are in signed order of their hashes, which ascends with the ``segment``. For ``training`` only those of
-    training documents are given, with their ``counts``.
+    ``grams`` are in signed order of their hashes, which ascends with the ``segment``; ``counts`` says how often
+    each occurs in training documents.
     """
     bounds = np.linspace(-2.0 ** 63, 2.0 ** 63, segments + 1)[1:-1].astype("int64")
 
@@ -121,20 +121,16 @@ def page_parts(pages: DataFrame, segments: int, pairs: bool, training: bool) ->
                 else:
                     counts, order = np.bincount(words[trained], minlength=len(grams)), np.argsort(grams)
                     grams, counts = grams[order], counts[order]
-                if training:
-                    grams, counts = grams[counts > 0], counts[counts > 0]
                 cuts = np.r_[0, np.searchsorted(grams, bounds), len(grams)]
                 filled = np.flatnonzero(np.diff(cuts)).astype("int32")
                 offsets = pa.array(np.r_[cuts[filled], len(grams)], pa.int32())
-                columns = [pa.array(filled), pa.array([batch.column("page")[row].as_py()] * len(filled), pa.string()),
-                           pa.ListArray.from_arrays(offsets, pa.array(grams))]
-                names = ["segment", "page", "grams"]
-                if training:
-                    columns, names = [*columns, pa.ListArray.from_arrays(offsets, pa.array(counts.astype("int64")))], [*names, "counts"]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(filled), pa.array([batch.column("page")[row].as_py()] * len(filled), pa.string()),
+                    *(pa.ListArray.from_arrays(offsets, pa.array(v)) for v in (grams, counts.astype("int32")))],
+                    names=["segment", "page", "grams", "counts"])
 
     return pages.select("page", "held_out", "sizes", "words", "grams").mapInArrow(
-        cut, "segment int, page string, grams array<long>" + ", counts array<long>" * training)
+        cut, "segment int, page string, grams array<long>, counts array<int>")
 
 
 def _whole(column: pa.ChunkedArray) -> np.ndarray:
@@ -142,11 +138,11 @@ def _whole(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy() if len(column) else np.zeros(0, "int64")
 
 
-def _totals(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """A segment's distinct n-grams, ascending, and their summed counts."""
+def _totals(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A segment's distinct n-grams, ascending, their summed counts, and the place of each entry among them."""
     grams, counts = _whole(table.column("grams")), _whole(table.column("counts"))
     distinct, places = np.unique(grams, return_inverse=True)
-    return distinct, np.bincount(places, counts, len(distinct)).astype("int64")
+    return distinct, np.bincount(places, counts, len(distinct)).astype("int64"), places
 
 
 def levels(counts: np.ndarray) -> np.ndarray:
@@ -198,66 +194,72 @@ class CountFilter:
         return level
 
 
+def _answers(asked: pa.Table, values: np.ndarray) -> pa.Table:
+    """One row per page part with the bytes of what was found for its n-grams."""
+    offsets = np.r_[0, np.cumsum(pc.list_value_length(asked.column("grams")).to_numpy())] * values.itemsize
+    found = pa.Array.from_buffers(pa.large_binary(), asked.num_rows, [None, pa.py_buffer(offsets.astype("int64")), pa.py_buffer(values)])
+    return pa.table([asked.column("segment"), asked.column("page"), found.cast(pa.binary())], names=["segment", "page", "found"])
+
+
 def train_model(pages: DataFrame, folder: str) -> None:
     """Learn from the pages' training documents and write the model to the new ``folder``.
 
-    ``words`` holds each segment's word hashes and counts, ``pairs`` its part of the filter, ``totals`` one row of figures.
+    ``words`` holds each segment's word hashes and counts, ``pairs`` its part of the filter, ``totals`` one row of figures. The
+    pages that the model learns from are looked up on the way, which saves sending all their pairs a second time: rows with
+    a ``page`` hold what was ``found`` for it.
     """
+    spark = pages.sparkSession
     tokens = F.expr("aggregate(zip_with(sizes, held_out, (n, h) -> if(h, 0L, n)), 0L, (a, b) -> a + b)")
     train = pages.agg(F.coalesce(F.sum(tokens), F.lit(0))).first()[0]
     segments = max(16, -(-train // SEGMENT_NGRAMS))
 
     def add_words(table: pa.Table) -> pa.Table:
-        return pa.table([table.column("segment")[:1], *(pa.array([v]) for v in _totals(table))], names=["segment", "grams", "counts"])
-
-    page_parts(pages, segments, False, True).groupBy("segment").applyInArrow(
-        add_words, "segment int, grams array<long>, counts array<long>").write.parquet(f"{folder}/words")
-    vocabulary = pages.sparkSession.read.parquet(f"{folder}/words").agg(F.coalesce(F.sum(F.size("grams").cast("long")), F.lit(0))).first()[0]
+        distinct, totals, places = _totals(table)
+        known = totals > 0
+        part = pa.table([table.column("segment")[:1], *(pa.array([v[known]]) for v in (distinct, totals))], names=["segment", "grams", "counts"])
+        return pa.concat_tables([part, _answers(table, totals[places])], promote_options="default")
+
+    page_parts(pages, segments, False).groupBy("segment").applyInArrow(
+        add_words, "segment int, grams array<long>, counts array<long>, page string, found binary").write.parquet(f"{folder}/words")
+    held = spark.read.parquet(f"{folder}/words").where("page is null")
+    vocabulary = held.agg(F.coalesce(F.sum(F.size("grams").cast("long")), F.lit(0))).first()[0]
     # An absent pair is found if all of its bits happen to be set, each by one half.
     probes = max(4, math.ceil(math.log2(max(1, vocabulary) / FALSE_NEXT_WORDS)))
 
     def add_pairs(table: pa.Table) -> pa.Table:
-        bits = CountFilter.of(*_totals(table), probes).bits
-        return pa.table([table.column("segment")[:1], pa.array([np.packbits(bits).tobytes()], pa.binary())], names=["segment", "bits"])
-
-    page_parts(pages, segments, True, True).groupBy("segment").applyInArrow(
-        add_pairs, "segment int, bits binary").write.parquet(f"{folder}/pairs")
-    pages.sparkSession.createDataFrame([(train, vocabulary, segments, probes)], "tokens long, words long, segments int, probes int").coalesce(
+        distinct, totals, places = _totals(table)
+        made = CountFilter.of(distinct, totals, probes)
+        part = pa.table([table.column("segment")[:1], pa.array([np.packbits(made.bits).tobytes()], pa.binary())], names=["segment", "bits"])
+        return pa.concat_tables([part, _answers(table, made.levels(distinct)[places])], promote_options="default")
+
+    page_parts(pages, segments, True).groupBy("segment").applyInArrow(
+        add_pairs, "segment int, bits binary, page string, found binary").write.parquet(f"{folder}/pairs")
+    spark.createDataFrame([(train, vocabulary, segments, probes)], "tokens long, words long, segments int, probes int").coalesce(
         1).write.parquet(f"{folder}/totals")
 
 
-def _answers(table: pa.Table, kind: int, values: np.ndarray) -> pa.Table:
-    """One row per page part with the bytes of what was found for its n-grams."""
-    sizes = pc.list_value_length(table.column("grams")).to_numpy()
-    offsets = np.r_[0, np.cumsum(sizes)] * values.itemsize
-    found = pa.Array.from_buffers(pa.large_binary(), table.num_rows, [None, pa.py_buffer(offsets.astype("int64")), pa.py_buffer(values)])
-    return pa.table([table.column("page"), pa.array([kind] * table.num_rows, pa.int32()), table.column("segment"), found.cast(pa.binary())],
-                    names=["page", "kind", "segment", "found"])
-
-
-def look_up(pages: DataFrame, model: str, segments: int, probes: int) -> DataFrame:
-    """Per page, what the model holds for its distinct words (``kind`` 0: counts) and word pairs (1: levels), by segment."""
+def look_up(pages: DataFrame, model: str, segments: int, probes: int) -> tuple[DataFrame, DataFrame]:
+    """What the model holds for each page's distinct words (counts) and word pairs (levels), by segment."""
     def words(asked: pa.Table, held: pa.Table) -> pa.Table:
         grams, known, counts = _whole(asked.column("grams")), _whole(held.column("grams")), _whole(held.column("counts"))
         place = np.searchsorted(known, grams)
         place[place == len(known)] = 0
         found = counts[place] * (known[place] == grams) if len(known) else np.zeros(len(grams), "int64")
-        return _answers(asked, 0, found)
+        return _answers(asked, found)
 
     def pairs(asked: pa.Table, held: pa.Table) -> pa.Table:
         grams = _whole(asked.column("grams"))
         if not held.num_rows:
-            return _answers(asked, 1, np.zeros(len(grams), "uint8"))
+            return _answers(asked, np.zeros(len(grams), "uint8"))
         bits = np.unpackbits(np.frombuffer(held.column("bits")[0].as_py(), "uint8")).view(bool)
-        return _answers(asked, 1, CountFilter(bits, probes).levels(grams))
+        return _answers(asked, CountFilter(bits, probes).levels(grams))
+
+    def ask(name: str, find) -> DataFrame:
+        held = pages.sparkSession.read.parquet(f"{model}/{name}").where("page is null").withColumnRenamed("segment", "part")
+        asked = page_parts(pages, segments, name == "pairs")
+        return asked.groupBy("segment").cogroup(held.groupBy("part")).applyInArrow(find, "segment int, page string, found binary")
 
-    found = None
-    for name, find in (("words", words), ("pairs", pairs)):
-        held = pages.sparkSession.read.parquet(f"{model}/{name}").withColumnRenamed("segment", "part")
-        asked = page_parts(pages, segments, name == "pairs", False)
-        answers = asked.groupBy("segment").cogroup(held.groupBy("part")).applyInArrow(find, "page string, kind int, segment int, found binary")
-        found = answers if found is None else found.unionByName(answers)
-    return found.groupBy("page").agg(F.sort_array(F.collect_list(F.struct("kind", "segment", "found"))).alias("found"))
+    return ask("words", words), ask("pairs", pairs)
 
 
 def next_word_probability(before: np.ndarray, pair: np.ndarray, alone: np.ndarray) -> np.ndarray:
@@ -270,14 +272,21 @@ def next_word_probability(before: np.ndarray, pair: np.ndarray, alone: np.ndarra
     return share * np.minimum(pair / np.maximum(before, 1), 1) + (1 - share) * alone
 
 
-def score_pages(pages: DataFrame, model: str) -> DataFrame:
-    """Score every text of ``pages`` with the stored ``model``.
+def score_pages(pages: DataFrame, model: str, trained_with: bool = False) -> DataFrame:
+    """Score every text of ``pages`` with the stored ``model``; ``trained_with`` says that it was made from these very pages.
 
     Columns: ``doc_id``, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (seen
     in training), ``train_tokens``, ``base_score`` (add-one word frequencies) and
     ``score`` (words and word pairs), both sums of log10 probabilities.
     """
-    train, vocabulary, segments, probes = pages.sparkSession.read.parquet(f"{model}/totals").first()
+    spark = pages.sparkSession
+    train, vocabulary, segments, probes = spark.read.parquet(f"{model}/totals").first()
+    if trained_with:
+        words, pairs = (spark.read.parquet(f"{model}/{name}").where("page is not null") for name in ("words", "pairs"))
+    else:
+        words, pairs = look_up(pages, model, segments, probes)
+    found = words.select("page", F.lit(0).alias("kind"), "segment", "found").unionByName(pairs.select("page", F.lit(1).alias("kind"), "segment", "found"))
+    found = found.groupBy("page").agg(F.sort_array(F.collect_list(F.struct("kind", "segment", "found"))).alias("found"))
 
     def score(batches):
         for batch in batches:
@@ -302,7 +311,7 @@ def score_pages(pages: DataFrame, model: str) -> DataFrame:
                     names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     kind = pages.schema["ids"].dataType.elementType.simpleString()
-    return pages.join(look_up(pages, model, segments, probes), "page").mapInArrow(
+    return pages.join(found, "page").mapInArrow(
         score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
@@ -313,7 +322,7 @@ def score_documents(docs: DataFrame, folder: str, doc_id: str = "doc_id", text:
     """
     pages = pack_pages(docs, f"{folder}/pages", doc_id, text)
     train_model(pages, f"{folder}/model")
-    return score_pages(pages, f"{folder}/model").withColumnRenamed("doc_id", doc_id)
+    return score_pages(pages, f"{folder}/model", trained_with=True).withColumnRenamed("doc_id", doc_id)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
