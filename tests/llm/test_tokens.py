@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import glob
 import math
+import random
+import time
 import zlib
 from collections import Counter
 
@@ -11,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillscope.llm import sampling, token_counts, token_files
@@ -100,3 +103,45 @@ def test_samples_follow_the_lattices_probabilities():
     # Weighted by one over its inclusion probability, a sample estimates sums over all segmentations.
     estimates = [sum(math.exp(s - search.log_inclusion(s)) for s in search.scores) for search in found]
     assert abs(np.mean(estimates) - 1) < 0.02
+
+
+def test_prefixes_of_long_words_of_any_alphabet_are_counted():
+    library, counter = Tokenizer.from_file(VOCABULARY), token_counts.PrefixCounter(VOCABULARY)
+    draw = random.Random(4)
+    signs = [*"abst're'lld'vm", "'S", "é", "漢", "字", "ß", "İ", "Σ", "ς", "3", "٣", "!", "<|", "<|endoftext|>", "e\u0301", "ก", "่", "ั", "각", "\u1161", "\u212B", "🎉", "_"]
+    for _ in range(1500):
+        word = "".join(draw.choices(signs, k=draw.randint(1, 14)))
+        counts = np.cumsum(np.frombuffer(counter.steps(word.encode()), "int32")).tolist()
+        assert counts == [len(library.encode(word[:k], add_special_tokens=False).ids) for k in range(1, len(word) + 1)], ascii(word)
+
+
+def test_long_texts_without_blanks_take_seconds():
+    counter, draw = token_counts.PrefixCounter(VOCABULARY), random.Random(5)
+    for signs in ("".join(map(chr, range(0x4E00, 0x5200))), "don't'll", "กี่ขั้นคำ"):
+        word, began = "".join(draw.choices(signs, k=100_000)), time.monotonic()
+        assert len(counter.steps(word.encode())) == 4 * len(word)
+        assert time.monotonic() - began < 60
+
+
+def test_long_words_have_whole_lattices():
+    pieces = sampling.Pieces(PIECES)
+    words = ["international", "tokenization" * 4, "漢字x"]
+    for linear, logarithmic in zip(pieces.build(words), pieces.build(words, by_logarithm=True)):
+        assert np.allclose(np.frombuffer(linear, "float32"), np.frombuffer(logarithmic, "float32"), atol=1e-5)
+    text = "the" * 40
+    found = sampling.sample_texts(pa.array([text] * 300), sampling.mix(np.arange(300).astype("uint64")), pieces, 1)
+    across = 0
+    for search in found:
+        ids = pieces.ids(search.lattices.edges[search.paths[0]])
+        ends = np.cumsum([len(pieces.text[i]) for i in ids])
+        assert pieces.decode(ids) == text
+        across += 61 not in ends  # after the blank and 60 letters
+    assert across > 100  # a piece may lie across any place
+    assert len(sampling.sample_texts(pa.array(["x" * 20_000]), np.array([1], "uint64"), pieces, 2)[0].paths) == 2
+
+
+def test_repeats_of_a_document_can_have_samples_of_their_own(spark):
+    docs = spark.range(1).selectExpr("id as doc_id", "repeat('segmentation ', 20) as text").crossJoin(spark.range(3).withColumnRenamed("id", "copy"))
+    same = sampling.sample_segmentations(docs, PIECES, 1).collect()
+    other = sampling.sample_segmentations(docs, PIECES, 1, repeat=F.col("copy")).collect()
+    assert len({tuple(r.ids) for r in same}) == 1 and len({tuple(r.ids) for r in other}) == 3

@@ -10,19 +10,24 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer
 
 # Words kept per generation: the cache holds at most two generations.
 CACHE_WORDS = 250_000
 
-# Words of these characters are lower-cased and split alike by the library's full pipeline and by the
-# steps below: ASCII, and the letters from À to ÿ, which have single-character lower-case forms.
-PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿß]+")
-PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+# Words of these characters are normalised, lower-cased and split alike by the library's full pipeline and by the
+# steps below, character by character. Marks and Korean vowel and end letters may join the character before
+# them, and İ has a lower-case form of two characters.
+PLAIN = regex.compile(r"[^\p{M}\p{Z}\p{C}\u1160-\u11FF\uD7B0-\uD7FFİ]+")
+CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
+PIECES = regex.compile(CONTRACTIONS + r"|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+ASCII_PIECES = re.compile(CONTRACTIONS + "|[a-z]+|[0-9]|[^a-z0-9]+")
 
 
 def byte_letters() -> dict[int, str]:
@@ -62,15 +67,24 @@ class WordTokenizer:
         """Ids of one pre-token, given as the letters of its bytes."""
         return [token.id for token in self.tokenizer.model.tokenize(piece)]
 
+    def plain(self, text: str) -> str | None:
+        """A word's lower-case text; None if it needs the whole pipeline."""
+        if "<|" in text:
+            return None
+        if text.isascii():
+            return text.lower() if text.isprintable() else None
+        if not PLAIN.fullmatch(text) or not unicodedata.is_normalized("NFC", text):
+            return None
+        return "".join(map(str.lower, text))  # one by one: a last Σ is no exception here
+
     def split(self, word: bytes) -> list[str] | None:
         """Pre-tokens of a plain word as letters of their bytes; None if the word needs the whole pipeline."""
-        text = word.decode()
-        if not PLAIN.fullmatch(text) or "<|" in text:
+        text = self.plain(word.decode())
+        if text is None:
             return None
-        parts = PIECES.findall(text.lower())
         if text.isascii():
-            return parts
-        return [part.encode().decode("latin-1").translate(self.latin) for part in parts]
+            return ASCII_PIECES.findall(text)
+        return [part.encode().decode("latin-1").translate(self.latin) for part in PIECES.findall(text)]
 
     def ids(self, word: bytes) -> list[int]:
         parts = self.split(word)

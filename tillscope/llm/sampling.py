@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tillscope.llm.bpe import per_process, vocabulary_path
 from tillscope.llm.texts import map_texts, table_path
@@ -36,7 +36,8 @@ SLICE_BYTES = 2 << 20
 # Lattices kept per cache generation, and built together.
 CACHE_WORDS = 180_000
 BUILD_WORDS = 1 << 14
-LONGEST_WORD = 60
+# In longer words the product of all weights could leave the range of floats, so logarithms are added instead.
+LONG_WORD = 60
 # No logarithm of an exponential variable made from 53 random bits is smaller.
 LEAST_NOISE = -38
 HASH_FACTOR = 0x9E3779B97F4A7C15
@@ -50,8 +51,7 @@ class Pieces:
     """The vocabulary's pieces with probabilities, as word lattices and as bytes to decode.
 
     A merge-ordered vocabulary has ranks, not probabilities; by Zipf's law the
-    piece of rank r gets a weight of 1 / (r + 1). Pieces of several blanks are not
-    used, and a word is cut every ``LONGEST_WORD`` characters.
+    piece of rank r gets a weight of 1 / (r + 1). Pieces of several blanks are not used.
     """
 
     def __init__(self, path: str):
@@ -87,12 +87,15 @@ class Pieces:
             new = words
         unseen = [w for w in new if w not in self.older]
         self.words.update((w, self.older[w]) for w in new if w in self.older)
-        for start in range(0, len(unseen), BUILD_WORDS):
-            some = unseen[start:start + BUILD_WORDS]
+        short, long = [w for w in unseen if len(w) < LONG_WORD], [w for w in unseen if len(w) >= LONG_WORD]
+        for start in range(0, len(short), BUILD_WORDS):
+            some = short[start:start + BUILD_WORDS]
             self.words.update(zip(some, self.build(some)))
+        if long:
+            self.words.update(zip(long, self.build(long, by_logarithm=True)))
         return [self.words[w] for w in words]
 
-    def build(self, words: list[str]) -> list[bytes]:
+    def build(self, words: list[str], by_logarithm: bool = False) -> list[bytes]:
         """The edges of many words' lattices, node by node, each word after a blank."""
         sizes = np.fromiter(map(len, words), "int64", len(words)) + 1
         ends = np.cumsum(sizes)
@@ -102,8 +105,6 @@ class Pieces:
         letters[letters == ord(SPACE)] = 1 << 32  # a written "▁" is no blank
         letters[first] = ord(SPACE)
         word_end = np.repeat(ends, sizes)
-        places = np.arange(len(points)) - np.repeat(first, sizes)
-        part_end = np.minimum(word_end, np.arange(len(points)) + LONGEST_WORD - places % LONGEST_WORD)
 
         found, at, value, length = [], np.arange(len(points)), np.zeros(len(points), "uint64"), 0
         while len(at):  # all pieces that begin anywhere, letter by letter
@@ -114,7 +115,7 @@ class Pieces:
             at, value, entry = at[known], value[known], entry[known]
             real = self.weight[entry] > 0
             found.append((at[real], np.full(real.sum(), length), self.weight[entry[real]], self.piece[entry[real]]))
-            more = at + length < part_end[at]
+            more = at + length < word_end[at]
             at, value = at[more], value[more]
         bare = np.ones(len(points), bool)
         for start, *_ in found:
@@ -126,17 +127,22 @@ class Pieces:
         start, weight, piece = start[order], weight[order], piece[order]
         end = start + length[order]
 
-        # The weight of all paths from each place to its part's end, from the last place to the first.
-        mass, left = np.ones(len(points) + 1), part_end[start] - start
+        # The weight of all paths from each place to its word's end, from the last place to the first.
+        left, inner = word_end[start] - start, end < word_end[start]
         by_left = np.argsort(left, kind="stable")
         bounds = np.searchsorted(left[by_left], np.arange(left.max() + 2))
-        inner = end < part_end[start]
+        mass = np.zeros(len(points) + 1) if by_logarithm else np.ones(len(points) + 1)
+        weight = np.log(weight) if by_logarithm else weight
         for some in (by_left[a:b] for a, b in zip(bounds, bounds[1:]) if a < b):
-            weight[some] *= np.where(inner[some], mass[end[some]], 1.0)
             heads = np.flatnonzero(np.r_[True, np.diff(start[some]) > 0])
-            mass[start[some[heads]]] = np.add.reduceat(weight[some], heads)
-
-        share = weight / mass[start]
+            if by_logarithm:
+                weight[some] += np.where(inner[some], mass[end[some]], 0.0)
+                mass[start[some[heads]]] = np.logaddexp.reduceat(weight[some], heads)
+            else:
+                weight[some] *= np.where(inner[some], mass[end[some]], 1.0)
+                mass[start[some[heads]]] = np.add.reduceat(weight[some], heads)
+
+        share = np.exp(weight - mass[start]) if by_logarithm else weight / mass[start]
         head = np.searchsorted(start, np.arange(len(points) + 1))  # the first edge of each place
         counts = np.diff(head)
         sums = np.cumsum(share)
@@ -304,13 +310,13 @@ def sample_texts(texts: pa.Array, seeds: np.ndarray, pieces: Pieces, samples: in
 
 
 def sample_segmentations(docs: DataFrame, vocabulary: str, samples: int = SAMPLES, seed: int = SEED,
-                         doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                         doc_id: str = "doc_id", text: str = "text", repeat: Column | None = None) -> DataFrame:
     """Up to ``samples`` different segmentations of every whole text, most perturbed probability first.
 
     Columns: the id, ``sample`` (from 1), ``ids``, ``log_prob`` and ``log_inclusion``,
     the log probability of being among the samples. A text with fewer
     segmentations gives them all. A NULL text is the empty text, a single blank
-    piece. Rows that repeat an id and a text get the same samples.
+    piece. Rows that repeat an id and a text get the same samples, unless ``repeat`` tells them apart.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
 
@@ -327,7 +333,7 @@ def sample_segmentations(docs: DataFrame, vocabulary: str, samples: int = SAMPLE
             *(pa.array(column, pa.float64()) for column in zip(*scores))],
             names=["doc_id", "sample", "ids", "log_prob", "log_inclusion"])
 
-    named = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(F.lit(seed), doc_id).alias("seed"))
+    named = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(F.lit(seed), doc_id, *([] if repeat is None else [repeat])).alias("seed"))
     return map_texts(named, "text", draw, f"doc_id {kind}, sample int, ids array<int>, log_prob double, log_inclusion double",
                      SLICE_BYTES).withColumnRenamed("doc_id", doc_id)
 

@@ -12,6 +12,7 @@ truncation and budget questions are then look-ups, with nothing encoded again.
 from __future__ import annotations
 
 import json
+import unicodedata
 from array import array
 from operator import sub
 from os.path import commonprefix
@@ -21,12 +22,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tillscope.llm.bpe import GenerationCache, WordTokenizer, map_words, per_process, vocabulary_path
+from tillscope.llm.bpe import CONTRACTIONS, PLAIN, GenerationCache, WordTokenizer, map_words, per_process, vocabulary_path
 from tillscope.llm.texts import map_texts, table_path
 
 TOKEN_LIMIT = 2048
 NEVER = 1 << 60
 GOES_ON, ENDS, BOTH = 1, 2, 3
+# Characters that the special tokens' strings have at most.
+LONGEST_SPECIAL = 20
 
 
 class PrefixCounter:
@@ -50,6 +53,7 @@ class PrefixCounter:
         self.before, self.state = "", ([""], [0], [])
         self.fits = GenerationCache(lambda pair: self.separate(*pair))
         self.pieces = GenerationCache(self.piece_steps)
+        self.contractions = {c: [self.counted(c[:k + 1]) for k in range(len(c))] for c in CONTRACTIONS.split("|")}
 
     def edge(self, token: str, side: int) -> list[tuple[int, str]]:
         """What stands at a token's left (0) or right (1) edge while it is merged: (rank of the merge, part), last first."""
@@ -102,21 +106,42 @@ class PrefixCounter:
             ended.append(outer)
         return ended
 
+    def counted(self, text: str) -> int:
+        """Tokens of a text by the library's whole pipeline."""
+        return len(self.words.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def odd_steps(self, text: str) -> list[int]:
+        """Counts after each character of a word that isn't plain.
+
+        What stands before a new pre-token keeps its tokens whatever follows. So only the characters since
+        the last place where one surely begins are encoded again: where letters, digits and other signs meet, unless a
+        mark, an apostrophe or the beginning of a special token is near.
+        """
+        counts, begins, before = [], 0, 0
+        kinds = [("L" if c.isalpha() else "N" if c.isnumeric() else "S") if PLAIN.match(c) else None for c in text]
+        for k in range(len(text)):
+            near, kind = text[max(begins, k - LONGEST_SPECIAL):k], kinds[k - 1]
+            if k and kinds[k] and kind is None and unicodedata.category(unicodedata.normalize("NFC", near)[-1])[0] == "M":
+                kind = "S"  # a mark that does not melt into the letter before it is a sign
+            if k and kinds[k] and kind and kinds[k] != kind and text[k - 1] != "'" and "<|" not in text[max(0, k - LONGEST_SPECIAL):k + 1]:
+                begins, before = k, counts[-1]
+            counts.append(before + self.counted(text[begins:k + 1]))
+        return counts
+
     def steps(self, word: bytes) -> bytes:
         """Changes of the count from each character of a word to the next, as the bytes of 32-bit integers."""
         parts = self.words.split(word)
-        if parts is None or "'" in word.decode():  # a cut may split these differently: ask for each prefix
-            text = word.decode()
-            encode = self.words.tokenizer.encode
-            counts = [len(encode(text[:k], add_special_tokens=False).ids) for k in range(1, len(text) + 1)]
+        if parts is None:
+            counts = self.odd_steps(word.decode())
         else:
             counts, before = [], 0
             for part in parts:
-                ends = self.pieces[part]
+                # A contraction that is cut falls apart into the apostrophe and letters.
+                ends = self.contractions.get(part) or self.pieces[part]
                 counts += [before + count for count in ends]
                 before += ends[-1]
             if not word.isascii():  # a character counts where its last byte stands
-                raw = np.frombuffer(word, "uint8")
+                raw = np.frombuffer(self.words.plain(word.decode()).encode(), "uint8")
                 last = np.flatnonzero(np.r_[(raw[1:] & 0xC0) != 0x80, True])
                 counts = [counts[i] for i in last]
         return array("i", map(sub, counts, [0, *counts])).tobytes()
