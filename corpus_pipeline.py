@@ -7,7 +7,7 @@ executor never reaches back beyond the last table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillscope import session
 from tillscope.llm import mixing, quality, sampling, secret_ledger, simhash
@@ -36,8 +36,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def segmentation(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sample token sequences for every document."""
-    return sampling.sample_segmentations(docs, vocabulary_path("piece_bpe_32k.model"))
+    """Sample token sequences for every document, new ones for each repeat of it."""
+    return sampling.sample_segmentations(docs, vocabulary_path("piece_bpe_32k.model"), repeat=F.monotonically_increasing_id())
 
 
 STAGES = [
