@@ -33,6 +33,7 @@ CASES = {
     "category_level_sales": reports_sql.CATEGORY_LEVEL_SALES,
     "daily_category_sales": reports_sql.DAILY_CATEGORY_SALES,
     "monthly_category_sales": reports_sql.MONTHLY_CATEGORY_SALES,
+    "sales_cube": reports_sql.SALES_CUBE,
     "distinct_users_by_province": reports_sql.DISTINCT_USERS_BY_PROVINCE,
     "distinct_users_by_age_band": reports_sql.DISTINCT_USERS_BY_AGE_BAND,
 }

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillscope import functions as fx
 from tillscope.operators import audience, categories, filters, reports, sketches
+from tillscope.operators.cube import sales_cube as cube_of_sales
 from tillscope.operators.ranking import share_of_total as add_share
 from tillscope.operators.positions import sorted_positions
 from tillscope.operators.ranking import top_k, with_position
@@ -191,6 +192,11 @@ def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.monthly_category_sales(purchases(spark, data_dir))
 
 
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, rows and buyers per month, province and product family, with all subtotals."""
+    return cube_of_sales(purchases(spark, data_dir))
+
+
 def distinct_users_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct buyers per province value."""
     return audience.distinct_users_by_province(purchases(spark, data_dir))

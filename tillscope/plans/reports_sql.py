@@ -185,3 +185,12 @@ FACT_TABLE_ROWS = """
 SELECT id, event_time, order_id, product_id, category_id, category_code, brand, price, user_id, age, sex, local
 FROM purchases
 """
+
+SALES_CUBE = """
+SELECT month, province, top_category, CAST(round(sum(price), 2) AS DECIMAL(18,2)) AS total_sales,
+       CAST(count(*) AS BIGINT) AS purchase_rows, CAST(count(DISTINCT user_id) AS BIGINT) AS buyers
+FROM (SELECT strftime(event_time, '%Y-%m') AS month, coalesce(nullif(local, ''), '未知') AS province,
+             coalesce(nullif(split_part(category_code, '.', 1), ''), '未知') AS top_category, price, user_id
+      FROM purchases WHERE event_time IS NOT NULL AND price IS NOT NULL)
+GROUP BY CUBE (month, province, top_category)
+"""
