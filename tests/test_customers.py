@@ -40,3 +40,11 @@ def test_stored_report_audit_covers_both_sides(spark, sf0001):
                   "equal" if all(stored[k][c] == fresh[k][c] for c in refresh.REPORTS[report].columns) else "changed"
                   for k in {*fresh, *stored}}
         assert got == wanted
+
+
+def test_a_large_order_is_paired_in_blocks(spark):
+    orders = {"unknown": range(60), "a": range(3), "b": [7], "c": [5, 9]}
+    baskets = spark.createDataFrame([(o, f"p{n:02}") for o, held in orders.items() for n in held], "order_id string, product_id string")
+    found = [tuple(r) for r in customers.product_pairs(baskets, block=8).collect()]
+    expected = {(o, f"p{a:02}", f"p{b:02}") for o, held in orders.items() for a in held for b in held if a < b}
+    assert set(found) == expected and len(found) == len(expected)

@@ -36,6 +36,16 @@ def test_contiguous_positions_are_arithmetic(spark):
         (f, n, n - 2) for f, n in rows)
 
 
+def test_gaps_do_not_make_the_rows_be_read_twice(spark):
+    numbers = [n for n in range(2, 40000) if n % 1000 and n != 32768]
+    df = spark.createDataFrame([("f", n, "text") for n in numbers], "file_name string, line_no bigint, body string")
+    got = position_in_group(df, "file_name", "line_no", "id")
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Union" not in plan
+    assert [r.line_no for r in got.orderBy("id").collect()] == numbers
+    assert got.agg(F.min("id"), F.max("id"), F.count_distinct("id")).first()[:] == (0, len(numbers) - 1, len(numbers))
+
+
 def _python_positions(rows, groups: bool):
     def key(r):
         # measure descending, NULL measures last; then key ascending, NULL keys first

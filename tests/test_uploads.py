@@ -152,6 +152,9 @@ def test_quarantine_observed_counts(spark, case, workdir):
     assert counts["lines"] == len(reasons)
     for r in ingest.QUARANTINE_REASONS:
         assert counts[r] == reasons.count(r)
+    # The bytes are kept as they came, undecodable ones included.
+    kept = spark.read.parquet(os.path.join(workdir, "q"))
+    assert kept.join(csv_lines(spark, d), ["file_name", "line_no", "line"]).count() == kept.count() == bad.count()
 
 
 def test_load_observed_counts(spark, case):

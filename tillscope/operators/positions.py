@@ -5,10 +5,9 @@ single upload may hold a large share of all lines. Instead the ordering
 value is cut into fixed-size blocks. A small table of per-block counts gives
 each block's offset within its group (a running sum over blocks). Inside a
 block whose values are contiguous (the usual case for line numbers) the
-position is arithmetic; only blocks with gaps are numbered by a window, and
-that window is partitioned by (group, block), so no task sees more than one
-block of rows. When the small block table shows no gaps at all, the rows
-are read once and no window is planned.
+position is arithmetic. A block with gaps gets a bitmap of the values it
+holds, and a row's position is the number of bits before its own. Either way the
+rows themselves are read once, by a join with the small table of blocks.
 """
 
 from __future__ import annotations
@@ -19,7 +18,16 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tillscope.operators.joins import materialize_small
 
-BLOCK_SIZE = 1 << 16
+# The bits of one bitmap, and so the largest block.
+BLOCK_SIZE = 1 << 15
+
+
+def _bits_before(bitmap: Column, place: Column) -> Column:
+    """How many of the first ``place`` bits are set, the lowest bit of each byte first."""
+    whole = F.floor(place / 8).cast("int")
+    byte = F.conv(F.hex(F.substring(bitmap, whole + 1, F.lit(1))), 16, 10).cast("int")
+    below = F.pow(F.lit(2), place % 8).cast("int") - 1
+    return F.bitmap_count(F.substring(bitmap, F.lit(1), whole)) + F.bit_count(byte.bitwiseAND(below))
 
 
 def position_in_group(df: DataFrame, group: str, order: str, name: str = "position",
@@ -28,8 +36,8 @@ def position_in_group(df: DataFrame, group: str, order: str, name: str = "positi
 
     ``order`` must be an integer column, unique within each group.
     """
-    blk = "_block"
-    keyed = df.withColumn(blk, F.floor(F.col(order) / F.lit(block_size)))
+    blk, size = "_block", min(block_size, BLOCK_SIZE)
+    keyed = df.withColumn(blk, F.floor(F.col(order) / F.lit(size)))
     stats = keyed.groupBy(group, blk).agg(
         F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
     before = Window.partitionBy(group).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
@@ -37,16 +45,15 @@ def position_in_group(df: DataFrame, group: str, order: str, name: str = "positi
     stats = stats.withColumn("_dense", (F.col("_hi") - F.col("_lo") + 1) == F.col("_n"))
     stats = materialize_small(stats.select(group, blk, "_offset", "_lo", "_dense"))
 
-    joined = keyed.join(stats, [group, blk])
-    arithmetic = (F.col("_offset") + F.col(order) - F.col("_lo")).cast("bigint")
-    if stats.where(~F.col("_dense")).isEmpty():
-        # No block has gaps: one pass over the rows, with no window at all.
-        return joined.withColumn(name, arithmetic).drop(blk, "_offset", "_lo", "_dense")
-    dense = joined.where(F.col("_dense")).withColumn(name, arithmetic)
-    in_block = Window.partitionBy(group, blk).orderBy(order)
-    sparse = joined.where(~F.col("_dense")).withColumn(
-        name, (F.col("_offset") + F.row_number().over(in_block) - 1).cast("bigint"))
-    return dense.unionByName(sparse).drop(blk, "_offset", "_lo", "_dense")
+    place = F.col(order) - F.col("_lo")
+    gaps = stats.where(~F.col("_dense"))
+    if not gaps.isEmpty():
+        bits = keyed.select(group, order, blk).join(gaps.select(group, blk, "_lo"), [group, blk]).groupBy(group, blk).agg(
+            F.bitmap_construct_agg(place).alias("_bits"))
+        stats = materialize_small(stats.join(bits, [group, blk], "left"))
+        place = F.when(F.col("_dense"), place).otherwise(_bits_before(F.col("_bits"), place))
+    joined = keyed.join(stats, [group, blk]).withColumn(name, (F.col("_offset") + place).cast("bigint"))
+    return joined.select(*df.columns, name)
 
 
 def sorted_positions(df: DataFrame, order: Sequence[Column], name: str = "position",

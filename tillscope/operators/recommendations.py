@@ -1,9 +1,10 @@
 """Products that a buyer may want next, from what all buyers bought.
 
-The score of a product is the chance that the buyer's next purchase is this one: first its category is drawn, from the
-buyer's own purchases mixed with everyone's, then the product, by its buyers within the category. So a
-category's products keep their order for every buyer, and the best ten new ones lie among its first ten plus as many as the
-buyer already has. Only those are looked up, which makes the work grow with the purchases and still finds the best of all products.
+The score of a product is the chance that the buyer's next purchase is this one: either anyone's purchase, or one to the buyer's
+taste, which draws a category from the buyer's own purchases and then a product by its buyers within the category. How often
+taste decides is learned from purchases that were held back. A category's products keep their order for every
+buyer, so the best ten new ones lie among its first ten plus as many as the buyer already has. Only those are
+looked up, which makes the work grow with the purchases and still finds the best of all products.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from tillscope.operators.joins import materialize_small
 from tillscope.operators.positions import sorted_positions
 
 TOP = 10
-# Everyone's purchases weigh as much as this many of the buyer's own.
-COMMON_PURCHASES = 5.0
+# How often taste may decide; 0 recommends everyone the best sellers.
+TASTES = (0.0, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 0.9)
 
 
 def buyer_products(purchases: DataFrame) -> DataFrame:
@@ -24,15 +25,32 @@ def buyer_products(purchases: DataFrame) -> DataFrame:
         F.min("category_id").alias("category_id"))
 
 
-def _ranked_products(bought: DataFrame) -> DataFrame:
-    """Every product with its category, share of all purchases, and place (from 1) overall and in the category."""
-    products = bought.groupBy("product_id").agg(F.coalesce(F.min("category_id"), F.lit("")).alias("category"), F.count(F.lit(1)).alias("n"))
-    order = [F.col("n").desc(), F.col("product_id")]
-    placed = sorted_positions(sorted_positions(products, order, "place"), order, "place_in_category", ["category"])
-    total = placed.agg(F.sum("n")).first()[0] or 1
-    sizes = placed.groupBy("category").agg(F.sum("n").alias("category_n"))
-    return placed.join(sizes, "category").select("product_id", "category", "place", "place_in_category", (F.col("n") / total).alias("share"),
-                                                 (F.col("n") / F.col("category_n")).alias("share_in_category"))
+def _product_shares(bought: DataFrame) -> DataFrame:
+    """Every product with its category, its buyers ``n``, and its share of all purchases and of its category's."""
+    products = bought.groupBy("product_id").agg(F.coalesce(F.min("category_id"), F.lit("")).alias("category"), F.count(F.lit(1)).alias("n")).checkpoint()
+    total = products.agg(F.sum("n")).first()[0] or 1
+    sizes = products.groupBy("category").agg(F.sum("n").alias("category_n"))
+    return products.join(sizes, "category").select("product_id", "category", "n", (F.col("n") / total).alias("share"),
+                                                   (F.col("n") / F.col("category_n")).alias("share_in_category"))
+
+
+def _tastes(bought: DataFrame, products: DataFrame) -> DataFrame:
+    """The products that each buyer ``held`` per category, and their share ``liking`` of all the buyer has."""
+    total = bought.groupBy("user_id").agg(F.count(F.lit(1)).alias("total"))
+    held = bought.select("user_id", "product_id").join(products.select("product_id", "category"), "product_id").groupBy("user_id", "category").agg(
+        F.count(F.lit(1)).alias("held"))
+    return held.join(total, "user_id").select("user_id", "category", "held", (F.col("held") / F.col("total")).alias("liking"))
+
+
+def learn_taste(before: DataFrame, after: DataFrame) -> float:
+    """How often taste decides: of ``TASTES``, the value under which the later purchases ``after`` are likeliest."""
+    products = materialize_small(_product_shares(before))
+    seen = after.join(products, "product_id").join(_tastes(before, products), ["user_id", "category"], "left")
+    own = F.coalesce("liking", F.lit(0.0)) * F.col("share_in_category")
+    likelihoods = seen.agg(*(F.sum(F.ln((1 - t) * F.col("share") + t * own)) for t in TASTES)).first()
+    if likelihoods[0] is None:  # no later purchase of a known product
+        return 0.0
+    return max(zip(TASTES, likelihoods), key=lambda pair: pair[1])[0]
 
 
 def _first_places(buyers: DataFrame, name: str) -> DataFrame:
@@ -40,39 +58,29 @@ def _first_places(buyers: DataFrame, name: str) -> DataFrame:
     return buyers.withColumn(name, F.explode(F.sequence(F.lit(1).cast("long"), F.col("held") + TOP)))
 
 
-def recommend(bought: DataFrame, common_purchases: float = COMMON_PURCHASES) -> DataFrame:
+def recommend(bought: DataFrame, taste: float) -> DataFrame:
     """Ten products per buyer of ``bought`` (see :func:`buyer_products`) that it lacks, best first; fewer only if no more exist.
 
     Equal scores are ordered by ``product_id``.
     """
     bought = bought.checkpoint()
-    products = materialize_small(_ranked_products(bought))
-    owned = bought.select("user_id", "product_id").join(products.select("product_id", "category"), "product_id")
-    tastes = owned.groupBy("user_id", "category").agg(F.count(F.lit(1)).alias("held"))
-    buyers = bought.groupBy("user_id").agg(F.count(F.lit(1)).alias("total"))
-    common = common_purchases * F.col("share")
-    anywhere = _first_places(buyers.withColumn("held", F.col("total")), "place").join(products, "place").select(
-        "user_id", "product_id", common.alias("weight"))
-    in_category = _first_places(tastes, "place_in_category").join(products, ["category", "place_in_category"]).select(
-        "user_id", "product_id", (common + F.col("held") * F.col("share_in_category")).alias("weight"))
-    # A product found both ways has its full weight in its category.
-    weighed = anywhere.unionByName(in_category).groupBy("user_id", "product_id").agg(F.max("weight").alias("weight"))
-    new = weighed.join(bought.select("user_id", "product_id"), ["user_id", "product_id"], "left_anti")
-    best = Window.partitionBy("user_id").orderBy(F.col("weight").desc(), "product_id")
-    top = new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= TOP)
-    return top.join(buyers, "user_id").select("user_id", "rank", "product_id",
-                                              (F.col("weight") / (F.col("total") + common_purchases)).alias("score"))
-
-
-def best_sellers(bought: DataFrame) -> DataFrame:
-    """For each buyer of ``bought``, the ten products with the most buyers that it lacks."""
-    bought = bought.checkpoint()
-    products = sorted_positions(bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")), [F.col("n").desc(), F.col("product_id")], "place")
+    order = [F.col("n").desc(), F.col("product_id")]
+    products = sorted_positions(_product_shares(bought), order, "place")
+    if taste:
+        products = sorted_positions(products, order, "place_in_category", ["category"])
+    products = materialize_small(products)
+    common = (1 - taste) * F.col("share")
     buyers = bought.groupBy("user_id").agg(F.count(F.lit(1)).alias("held"))
-    offered = _first_places(buyers, "place").join(materialize_small(products.select("place", "product_id")), "place")
-    new = offered.join(bought.select("user_id", "product_id"), ["user_id", "product_id"], "left_anti")
-    ranked = new.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy("place")))
-    return ranked.where(F.col("rank") <= TOP).select("user_id", "rank", "product_id")
+    offers = _first_places(buyers, "place").join(products, "place").select("user_id", "product_id", common.alias("score"))
+    if taste:
+        liked = _first_places(_tastes(bought, products), "place_in_category").join(products, ["category", "place_in_category"])
+        # A product found both ways has its full score in its category.
+        offers = offers.unionByName(liked.select(
+            "user_id", "product_id", (common + taste * F.col("liking") * F.col("share_in_category")).alias("score"))).groupBy(
+            "user_id", "product_id").agg(F.max("score").alias("score"))
+    new = offers.join(bought.select("user_id", "product_id"), ["user_id", "product_id"], "left_anti")
+    best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "product_id")
+    return new.select("user_id", F.row_number().over(best).alias("rank"), "product_id", "score").where(F.col("rank") <= TOP)
 
 
 def latest_day_split(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -81,6 +89,6 @@ def latest_day_split(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.min("event_time").alias("first"), F.max("event_time").alias("latest")).where("first < latest")
     rows = purchases.where("product_id is not null").join(days, "user_id", "left")
     on_latest = F.coalesce(F.col("event_time") == F.col("latest"), F.lit(False))
-    before = buyer_products(rows.where(~on_latest)).checkpoint()
+    before = buyer_products(rows.where(~on_latest))
     after = rows.where(on_latest).select("user_id", "product_id").distinct()
     return before, after.join(before, ["user_id", "product_id"], "left_anti")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tillscope.functions import age_band, round_money
+from tillscope.operators.joins import materialize_small
 from tillscope.operators.positions import sorted_positions
 from tillscope.plans.ingest import FACT_TABLE, run_database
 from tillscope.plans.refresh import FRESH, REPORT_ORDER
@@ -13,6 +14,9 @@ from tillscope.sinks.fact_table import load_fact_table, replace_table
 from tillscope.sinks.report_store import as_report_rows
 from tillscope.sources.tables import purchases, read_table, stored_report
 
+# Products of one order that one task pairs with as many others.
+BASKET_BLOCK = 1000
+
 
 def gender_distribution_with_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase rows per gender, a missing or empty one counted as 未知, so that the counts cover the log."""
@@ -93,13 +97,27 @@ def buyer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
                          percent.cast("decimal(5,2)").alias("retention"))
 
 
+def product_pairs(baskets: DataFrame, block: int = BASKET_BLOCK) -> DataFrame:
+    """Every two products of each order, once, as ``product_a`` < ``product_b``.
+
+    An order with more than ``block`` products, such as one that stands for an unknown order, is cut into blocks. Each task then
+    pairs two blocks, so no task has to pair a whole large order.
+    """
+    large = baskets.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")).where("blocks > 1")
+    cut = baskets.join(materialize_small(large), "order_id", "left").fillna(1, "blocks").withColumn(
+        "own", F.pmod(F.xxhash64("product_id"), F.col("blocks")).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    first = cut.select("order_id", F.col("product_id").alias("product_a"), F.col("own").alias("block_a"), other.alias("block_b"))
+    second = cut.select("order_id", F.col("product_id").alias("product_b"), F.col("own").alias("block_b"), other.alias("block_a"))
+    return first.join(second, ["order_id", "block_a", "block_b"]).where("product_a < product_b").select("order_id", "product_a", "product_b")
+
+
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every two products that share an order: the orders that hold both, and those that hold each."""
     baskets = purchases(spark, data_dir).where("order_id is not null and product_id is not null").select(
         "order_id", "product_id").distinct()
     sizes = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
-    pairs = baskets.withColumnRenamed("product_id", "product_a").join(
-        baskets.withColumnRenamed("product_id", "product_b"), "order_id").where("product_a < product_b")
+    pairs = product_pairs(baskets)
     together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
     for side in ("a", "b"):
         together = together.join(sizes.select(F.col("product_id").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")), f"product_{side}")

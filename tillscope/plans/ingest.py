@@ -207,9 +207,8 @@ QUARANTINE_REASONS = ("rejected_file", "short_row", "bad_date", "bad_price", "ba
 
 def quarantine_reasons(lines: DataFrame) -> DataFrame:
     """Every data line with the first problem the load finds in it, or NULL reason."""
-    clean = loading.clean_cells(loading.raw_cells(lines, keep=("file_name", "line_no", "accepted",
-                                                               "n_fields", "n_header", "text")),
-                                keep=("file_name", "line_no", "accepted", "n_fields", "n_header", "text"))
+    keep = ("file_name", "line_no", "accepted", "n_fields", "n_header", "text", "line")
+    clean = loading.clean_cells(loading.raw_cells(lines, keep=keep), keep=keep)
 
     def failed(column: str):
         return F.col(column).isNotNull() & loading.typed_column(column).isNull()
@@ -219,7 +218,7 @@ def quarantine_reasons(lines: DataFrame) -> DataFrame:
               .when(failed("event_time"), F.lit("bad_date"))
               .when(failed("price"), F.lit("bad_price"))
               .when(failed("id") | failed("age"), F.lit("bad_integer")))
-    return clean.select("file_name", "line_no", reason.alias("reason"), "text")
+    return clean.select("file_name", "line_no", reason.alias("reason"), "text", "line")
 
 
 def reason_counts() -> list[Column]:
@@ -231,7 +230,7 @@ def reason_counts() -> list[Column]:
 
 def quarantine(lines: DataFrame, out_dir: str | None = None, charset: str | None = None,
                observation: Observation | None = None) -> DataFrame:
-    """The raw lines the load drops or damages, with their reason, optionally kept as JSON.
+    """The lines the load drops or damages, with their reason, ``text`` and undecoded bytes (``line``), optionally kept as Parquet.
 
     ``observation`` (a fresh one when omitted) receives :func:`reason_counts`
     from the first action run on the result, which should read every row. The observation also keeps the reason filter
@@ -244,7 +243,7 @@ def quarantine(lines: DataFrame, out_dir: str | None = None, charset: str | None
     bad = checked.where(F.col("reason").isNotNull())
     if out_dir:
         bad = bad.checkpoint(eager=True)
-        bad.write.mode("errorifexists").json(out_dir)
+        bad.write.parquet(out_dir)
     return bad
 
 

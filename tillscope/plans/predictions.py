@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillscope.operators.forecast import HORIZON, average_forecast, family_days, forecast_error, weekday_forecast
-from tillscope.operators.recommendations import best_sellers, buyer_products, latest_day_split, recommend
+from tillscope.operators.recommendations import buyer_products, latest_day_split, learn_taste, recommend
 from tillscope.plans.ingest import run_database
 from tillscope.sinks.fact_table import replace_table
 from tillscope.sources.tables import purchases
@@ -32,18 +33,20 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(weekday_forecast(days, last), database, "demand", location)
 
 
-def recommendation_check(log: DataFrame) -> DataFrame:
-    """How many new products of the buyers' latest days the lists hold: ours, and everyone's best sellers."""
-    before, after = latest_day_split(log)
-    after = after.checkpoint()
-    lists = {"recommended": recommend(before), "best_sellers": best_sellers(before)}
-    found = [made.join(after, ["user_id", "product_id"]).agg(F.count(F.lit(1)).alias("hits")).withColumn("method", F.lit(name))
-             for name, made in lists.items()]
-    return found[0].unionByName(found[1])
+def recommendation_check(before: DataFrame, after: DataFrame, taste: float) -> DataFrame:
+    """How many of the later purchases ``after`` the lists made from ``before`` hold (``hits``), with ``taste`` and without.
+
+    Without taste, everyone gets the best sellers. If that is what was learned, there is one row.
+    """
+    hits = [recommend(before, t).join(after, ["user_id", "product_id"]).agg(F.lit(t).alias("taste"), F.count(F.lit(1)).alias("hits"))
+            for t in sorted({0.0, taste})]
+    return reduce(DataFrame.unionByName, hits)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten new products for every buyer; ``recommendation_hits`` holds the check."""
+    """Ten new products for every buyer; ``recommendation_hits`` holds the check on each buyer's latest purchase day."""
     log, (database, location) = purchases(spark, data_dir), run_database(spark, "recommendations")
-    replace_table(recommendation_check(log), database, "recommendation_hits", location)
-    return replace_table(recommend(buyer_products(log)), database, "recommendations", location)
+    before, after = (part.checkpoint() for part in latest_day_split(log))
+    taste = learn_taste(before, after)
+    replace_table(recommendation_check(before, after, taste), database, "recommendation_hits", location)
+    return replace_table(recommend(buyer_products(log), taste), database, "recommendations", location)

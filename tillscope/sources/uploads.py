@@ -95,7 +95,7 @@ def data_lines(lines: DataFrame, charset: str | None = None,
                file_table: DataFrame | None = None) -> DataFrame:
     """Every data line (line_no > 1) decoded and split, with its file's profile columns.
 
-    Adds ``text`` (decoded line), ``raw_fields`` (fields as found, quotes on),
+    Adds ``text`` (decoded ``line``), ``raw_fields`` (fields as found, quotes on),
     ``fields`` (field texts) and ``n_fields`` to the columns of
     :func:`file_profiles`. Columns a caller does not use are pruned, so the
     array-wide unquoting runs only where ``fields`` is read. ``file_table`` is
@@ -105,7 +105,7 @@ def data_lines(lines: DataFrame, charset: str | None = None,
     body = lines.where(F.col("line_no") > 1)
     joined = body.join(prof, "file_name")
     text = _line_text(F.col("line"), F.col("line_no"), F.col("charset"), F.col("has_bom"))
-    with_text = joined.withColumn("text", text).drop("line")
+    with_text = joined.withColumn("text", text)
     return (with_text.withColumn("raw_fields", split_raw_fields(F.col("text")))
             .withColumn("fields", F.transform("raw_fields", unquote))
             .withColumn("n_fields", F.size("raw_fields")))
