@@ -9,7 +9,9 @@ distance from that centre is beyond a far chi-square quantile.
 
 The estimate follows the usual concentration steps: measure every document's
 distance, keep the closest three quarters, take their mean and covariance,
-repeat. Each step is two grouped aggregations over all documents, so a source
+repeat until the covariance's determinant stops falling. This is done from two starts at once,
+the medians and quartiles and the plain mean and covariance, and the smaller determinant wins.
+Each step is two grouped aggregations over all documents, so a source
 with a third of the corpus is combined inside the tasks. A small floor on each
 statistic's variance keeps the covariance invertible where most documents share one value.
 """
@@ -32,9 +34,9 @@ WINDOW = 5
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\v\f\r"
 
-# Share of a group that the covariance is estimated from, and how often it is refined.
+# Share of a group that the covariance is estimated from, and the fall of its determinant's logarithm that ends the refining.
 CORE_SHARE = 0.75
-STEPS = 5
+SETTLED = 0.01
 # Groups with fewer documents are judged with the small ones of their language, then with all small ones, then
 # by the whole corpus.
 MIN_GROUP = 100
@@ -114,18 +116,25 @@ def chi_square_quantile(probability: float, dimensions: int) -> float:
 
 
 def _precision(moments: DataFrame) -> DataFrame:
-    """Turn a group's covariance into its inverse, each variance raised by its floor."""
+    """Turn each covariance into its inverse and log determinant, each variance raised by its floor."""
     size, floors = len(VECTOR), np.diag([least ** 2 for _, least in VECTOR.values()])
 
     def invert(batches):
         for batch in batches:
-            matrices = np.array(batch.column("covariance").to_pylist(), float).reshape(-1, size, size)
-            inverse = np.linalg.inv(matrices + floors).reshape(-1, size * size)
+            matrices = np.array(batch.column("covariance").to_pylist(), float).reshape(-1, size, size) + floors
+            inverse = np.linalg.inv(matrices).reshape(-1, size * size)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("group"), batch.column("centre"), pa.array(list(inverse), pa.list_(pa.float64()))],
-                names=["group", "centre", "precision"])
+                [*(batch.column(c) for c in ("group", "start", "centre")), pa.array(list(inverse), pa.list_(pa.float64())),
+                 pa.array(np.linalg.slogdet(matrices)[1])], names=["group", "start", "centre", "precision", "log_det"])
 
-    return moments.mapInArrow(invert, "group string, centre array<double>, precision array<double>")
+    return moments.mapInArrow(invert, "group string, start string, centre array<double>, precision array<double>, log_det double")
+
+
+def _moments(points: DataFrame) -> DataFrame:
+    """Mean and covariance of each group's points, per start."""
+    return points.groupBy("group", "start").agg(
+        F.array(*(F.avg(c) for c in VECTOR)).alias("centre"),
+        F.array(*(F.covar_pop(a, b) for a in VECTOR for b in VECTOR)).alias("covariance"))
 
 
 def _with_distance(points: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -141,19 +150,22 @@ def robust_estimates(points: DataFrame) -> DataFrame:
     names = list(VECTOR)
     quartiles = points.groupBy("group").agg(*(F.percentile_approx(c, [0.25, 0.5, 0.75]).alias(c) for c in names))
     spread = [F.pow((F.col(c)[2] - F.col(c)[0]) / 1.349, 2) for c in names]
-    moments = quartiles.select(
-        "group", F.array(*(F.col(c)[1] for c in names)).alias("centre"),
+    robust = quartiles.select(
+        "group", F.lit("quartiles").alias("start"), F.array(*(F.col(c)[1] for c in names)).alias("centre"),
         F.array(*(spread[i] if i == j else F.lit(0.0) for i in range(len(names)) for j in range(len(names))))
         .alias("covariance"))
-    for _ in range(STEPS):
-        estimates = materialize_small(_precision(moments))
-        measured = _with_distance(points, estimates)
-        core = materialize_small(measured.groupBy("group").agg(
+    estimates = materialize_small(_precision(robust.union(_moments(points.withColumn("start", F.lit("mean"))))))
+    before = None
+    while True:
+        measured = _with_distance(points, estimates.drop("log_det"))
+        core = materialize_small(measured.groupBy("group", "start").agg(
             F.percentile_approx("squared", CORE_SHARE, 2000).alias("limit")))
-        moments = measured.join(core, "group").where("squared <= limit").groupBy("group").agg(
-            F.array(*(F.avg(c) for c in names)).alias("centre"),
-            F.array(*(F.covar_pop(a, b) for a in names for b in names)).alias("covariance"))
-    return materialize_small(_precision(moments))
+        estimates = materialize_small(_precision(_moments(measured.join(core, ["group", "start"]).where("squared <= limit"))))
+        if before is not None and estimates.join(before, ["group", "start"]).where(F.col("before") - F.col("log_det") > SETTLED).isEmpty():
+            break
+        before = estimates.select("group", "start", F.col("log_det").alias("before"))
+    best = estimates.groupBy("group").agg(F.min(F.struct("log_det", "start", "centre", "precision")).alias("best"))
+    return materialize_small(best.select("group", "best.centre", "best.precision"))
 
 
 def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
