@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tillscope.llm.texts import map_texts, table_path
+from tillscope.llm.texts import map_texts, packed_rows, table_path
 from tillscope.operators.joins import materialize_small
 
 MIN_WORDS = 10
@@ -95,18 +95,18 @@ def document_statistics(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
                      + ", ".join(f"{c} long" for c in COUNTS))
 
 
-def assign_groups(stats: DataFrame) -> DataFrame:
+def assign_groups(stats: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     """Name each (language, source) pair's group: itself, a pool of the small ones, or the whole corpus if that is small too."""
     pairs = stats.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
-    small = F.col("n") < MIN_GROUP
+    small = F.col("n") < min_group
     in_lang, everywhere = Window.partitionBy("lang"), Window.partitionBy()
     pairs = pairs.withColumn("lang_n", F.sum(F.when(small, F.col("n"))).over(in_lang))
-    rest = small & (F.col("lang_n") < MIN_GROUP)
+    rest = small & (F.col("lang_n") < min_group)
     pairs = pairs.withColumn("rest_n", F.sum(F.when(rest, F.col("n"))).over(everywhere))
     return pairs.select(
         "lang", "source",
         F.when(~small, F.to_json(F.struct("lang", "source"))).when(~rest, F.to_json(F.struct("lang")))
-        .when(F.col("rest_n") >= MIN_GROUP, F.lit("{}")).otherwise(F.lit(WHOLE_CORPUS)).alias("group"))
+        .when(F.col("rest_n") >= min_group, F.lit("{}")).otherwise(F.lit(WHOLE_CORPUS)).alias("group"))
 
 
 def chi_square_quantile(probability: float, dimensions: int) -> float:
@@ -169,18 +169,18 @@ def robust_estimates(points: DataFrame) -> DataFrame:
 
 
 def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                    groups: tuple[str, str] = ("lang", "source")) -> DataFrame:
+                    groups: tuple[str, str] = ("lang", "source"), min_group: int = MIN_GROUP) -> DataFrame:
     """Judge every document: its counts, ``base_failed``, its ``distance`` and whether it is ``kept``.
 
     A NULL or blank text has no words and fails. Documents in groups that stay
-    below ``MIN_GROUP`` even when pooled are measured against the whole corpus.
+    below ``min_group`` even when pooled are measured against the whole corpus.
     Repeated rows are judged alike, row by row.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     stats = document_statistics(docs, doc_id, text, groups).withColumn("base_failed", failed).checkpoint()
     vectors = [F.when(~F.col("base_failed"), F.expr(value)).alias(name) for name, (value, _) in VECTOR.items()]
-    named = materialize_small(assign_groups(stats.where("not base_failed")))
+    named = materialize_small(assign_groups(stats.where("not base_failed"), min_group))
     grouped = stats.join(named, ["lang", "source"], "left")
     points = grouped.select("group", *vectors).where("not isnull(group) and not isnull(length)")
     alone = F.col("group") == WHOLE_CORPUS
@@ -203,7 +203,7 @@ def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def drop_outliers(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """The documents that pass the quality rules, with all their columns (rows without an id stay)."""
     rejected = judge_documents(docs, doc_id).where("not kept").select(doc_id).distinct()
-    return docs.join(rejected, doc_id, "left_anti").select(docs.columns)
+    return packed_rows(docs).join(rejected, F.col("row")[doc_id] == F.col(doc_id), "left_anti").select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

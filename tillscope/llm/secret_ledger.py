@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillscope import session
-from tillscope.llm.texts import map_texts, table_path
+from tillscope.llm.texts import map_texts, packed_rows, table_path
 
 # Raise this with every change of the rules below: blobs are then scanned again.
 RULE_VERSION = 1
@@ -94,24 +94,25 @@ def scan_documents(docs: DataFrame, ledger: str, doc_id: str = "doc_id", text: s
 def redact_secrets(docs: DataFrame, ledger: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with every secret's characters replaced by ``[SECRET]``; ``n_chars``, if present, is kept true."""
     found = scan_documents(docs, ledger, doc_id, text).where(F.size("findings") > 0)
-    spans = found.select(F.col(doc_id).alias("_id"), F.col("blob").alias("_blob"),
-                         F.col("findings").alias("_findings")).dropDuplicates(["_id", "_blob"])
+    spans = found.select(F.col(doc_id).alias("id"), "blob", "findings").dropDuplicates(["id", "blob"])
+    whole = F.col("row")[text]
     # Overlapping findings are cut once: each piece of text between two findings starts after all earlier ends.
     pieces = F.aggregate(
-        "_findings", F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
+        "findings", F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
         lambda acc, f: F.struct(
             F.when(f["start"] >= acc["at"], F.concat(
-                acc["done"], F.substring(F.col(text), acc["at"] + 1, f["start"] - acc["at"]), F.lit("[SECRET]")))
+                acc["done"], F.substring(whole, acc["at"] + 1, f["start"] - acc["at"]), F.lit("[SECRET]")))
             .otherwise(acc["done"]).alias("done"), F.greatest(acc["at"], f["end"]).alias("at")))
-    rest = F.concat(pieces["done"], F.substring(F.col(text), pieces["at"] + 1, F.length(text)))
-    blob = F.sha2(F.coalesce(F.col(text), F.lit("")).cast("binary"), 256)
+    rest = F.concat(pieces["done"], F.substring(whole, pieces["at"] + 1, F.length(whole)))
+    blob = F.sha2(F.coalesce(whole, F.lit("")).cast("binary"), 256)
     # The id spreads the copies of one text over the tasks; the blob tells apart texts under one id.
-    joined = docs.join(spans, F.col(doc_id).eqNullSafe(F.col("_id")) & (blob == F.col("_blob")), "left")
-    clean = joined.withColumn(text, F.when(F.col("_findings").isNull(), F.col(text)).otherwise(rest))
+    joined = packed_rows(docs).join(spans, F.col("row")[doc_id].eqNullSafe(F.col("id")) & (blob == F.col("blob")), "left")
+    clean = joined.select("row", F.when(F.col("findings").isNull(), whole).otherwise(rest).alias("clean"), "findings")
+    row = F.col("row").withField(text, F.col("clean"))
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.col("_findings").isNull(), F.col("n_chars"))
-                                 .otherwise(F.length(text).cast(docs.schema["n_chars"].dataType)))
-    return clean.select(docs.columns)
+        row = row.withField("n_chars", F.when(F.col("findings").isNull(), F.col("row.n_chars"))
+                            .otherwise(F.length("clean").cast(docs.schema["n_chars"].dataType)))
+    return clean.select(row.alias("row")).select("row.*")
 
 
 def _joined(findings) -> F.Column:

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillscope.llm.components import connected_components
-from tillscope.llm.texts import map_texts, table_path
+from tillscope.llm.texts import map_texts, packed_rows, table_path
 from tillscope.operators.joins import materialize_small
 
 SHINGLE_WORDS = 3
@@ -202,10 +202,10 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id, with all its columns.
 
-    Rows that repeat an id are one document and stay or go together.
+    Rows that repeat an id are one document and stay or go together. Rows without an id stay.
     """
     copies = near_duplicate_groups(docs, doc_id, text).where(F.col(doc_id) != F.col("component_id"))
-    return docs.join(copies.select(doc_id).distinct(), doc_id, "left_anti").select(docs.columns)
+    return packed_rows(docs).join(copies.select(doc_id).distinct(), F.col("row")[doc_id] == F.col(doc_id), "left_anti").select("row.*")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

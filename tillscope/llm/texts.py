@@ -16,6 +16,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def packed_rows(df: DataFrame) -> DataFrame:
+    """``df`` with all its columns in one struct, ``row``, so that none of their names can clash with a joined table's."""
+    return df.select(F.struct("*").alias("row"))
+
+
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of whole rows whose ``column`` values hold about ``max_bytes`` together."""
     start, held = 0, 0
