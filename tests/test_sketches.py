@@ -57,3 +57,9 @@ def test_price_quantiles_within_one_percent_of_rank(spark, data_dir):
             lo = values[max(1, rank - slack) - 1]
             hi = values[min(n, rank + slack) - 1]
             assert lo <= got[cat][col] <= hi, (cat, col)
+
+
+def test_no_branded_rows_give_no_top_brands(spark):
+    from tillscope.operators.sketches import approx_top_brands
+    empty = spark.createDataFrame([(None,)], "brand string")
+    assert approx_top_brands(empty).collect() == [] and approx_top_brands(empty.limit(0)).collect() == []

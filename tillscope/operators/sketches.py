@@ -15,6 +15,8 @@ QUANTILE_ACCURACY = 10000
 HEAVY_HITTER_SHARE = 0.0075
 # Items a frequent-items sketch tracks; its count error is about 3.5 / this of the rows.
 SKETCH_ITEMS = 32768
+# Groups that the tasks' sketches are merged in before the last merge.
+MERGED_TOGETHER = 64
 
 
 def approx_price_quantiles_by_category(purchases: DataFrame,
@@ -30,14 +32,14 @@ def approx_top_brands(purchases: DataFrame, share: float = HEAVY_HITTER_SHARE,
                       items: int = SKETCH_ITEMS) -> DataFrame:
     """(brand, count_estimate) for brands estimated to hold at least ``share`` of branded rows.
 
-    One frequent-items sketch per task, merged into one; the number of brands
-    that can pass the share is at most 1 / share, which bounds what is returned.
+    One frequent-items sketch per task, merged in ``MERGED_TOGETHER`` groups side by
+    side and then into one; the number of brands that can pass the share is at most
+    1 / share, which bounds what is returned.
     """
     k = int(1 / share) + 1
-    summary = purchases.where(F.col("brand").isNotNull()).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k(brand, {k}, {items})").alias("top"),
-    )
-    return (summary.select("n", F.explode("top").alias("t"))
+    branded = purchases.where(F.col("brand").isNotNull()).select("brand", (F.spark_partition_id() % MERGED_TOGETHER).alias("part"))
+    parts = branded.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k_accumulate(brand, {items})").alias("sketch"))
+    summary = parts.agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {items})").alias("sketch")).where("n > 0")
+    return (summary.select("n", F.explode(F.expr(f"approx_top_k_estimate(sketch, {k})")).alias("t"))
             .where(F.col("t.count") >= F.col("n") * F.lit(share))
             .select(F.col("t.item").alias("brand"), F.col("t.count").cast("double").alias("count_estimate")))
