@@ -39,7 +39,8 @@ def approx_top_brands(purchases: DataFrame, share: float = HEAVY_HITTER_SHARE,
     k = int(1 / share) + 1
     branded = purchases.where(F.col("brand").isNotNull()).select("brand", (F.spark_partition_id() % MERGED_TOGETHER).alias("part"))
     parts = branded.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k_accumulate(brand, {items})").alias("sketch"))
-    summary = parts.agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {items})").alias("sketch")).where("n > 0")
+    # Grouped by a constant, a log without branded rows has no summary; sketches can't be merged out of nothing.
+    summary = parts.groupBy((F.col("part") * 0).alias("all")).agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {items})").alias("sketch"))
     return (summary.select("n", F.explode(F.expr(f"approx_top_k_estimate(sketch, {k})")).alias("t"))
             .where(F.col("t.count") >= F.col("n") * F.lit(share))
             .select(F.col("t.item").alias("brand"), F.col("t.count").cast("double").alias("count_estimate")))
