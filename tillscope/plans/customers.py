@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tillscope.functions import age_band, round_money
 from tillscope.operators.joins import materialize_small
+from tillscope.operators.parts import in_parts
 from tillscope.operators.positions import sorted_positions
 from tillscope.plans.ingest import FACT_TABLE, run_database
 from tillscope.plans.refresh import FRESH, REPORT_ORDER
-from tillscope.schema import REPORTS
+from tillscope.schema import FACT_COLUMNS, REPORTS
 from tillscope.sinks.fact_table import load_fact_table, replace_table
 from tillscope.sinks.report_store import as_report_rows
 from tillscope.sources.tables import purchases, read_table, stored_report
@@ -55,7 +56,7 @@ def remove_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the fact table with each distinct row once; ``<table>_removed`` tells how many rows went."""
     database, location = run_database(spark, "resent")
     log = purchases(spark, data_dir)
-    cleaned = load_fact_table(log.distinct(), database, FACT_TABLE, location)
+    cleaned = load_fact_table(in_parts(log, *FACT_COLUMNS).distinct(), database, FACT_TABLE, location)
     removed = log.agg(F.count(F.lit(1)).alias("before")).crossJoin(cleaned.agg(F.count(F.lit(1)).alias("after")))
     replace_table(removed.select((F.col("before") - F.col("after")).alias("rows")), database, f"{FACT_TABLE}_removed", location)
     return cleaned
