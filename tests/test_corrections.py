@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import rows_of
 from tillscope.operators import reports
-from tillscope.operators.corrections import row_changes
+from tillscope.operators.corrections import REPORT_COLUMNS, row_changes
 from tillscope.operators.upload_copies import files_with_copies
 from tillscope.plans.corrections import correct_reports, store_reports
 from tillscope.schema import FACT_SCHEMA, REPORT_ORDER, REPORTS
@@ -81,3 +81,12 @@ def test_copies_in_later_batches_and_after_restarts_are_left_out(spark, odd, wor
         facts = resent_rows.run_until_caught_up(spark, landing, f"{workdir}/live", max_files_per_trigger=2)
         assert rows_of(facts.collect()) == expected
     assert facts.schema == FACT_SCHEMA
+
+
+def test_changes_that_no_report_reads_are_left_out(spark):
+    # Made-up purchases: the second differs from the first only by its order, the third by its brand.
+    rows = [(1, None, order, "p", "c", "toys", brand, None, "u", 30, "女", "广东") for order, brand in (("a", "x"), ("b", "x"), ("b", "y"))]
+    first, reordered, renamed = (spark.createDataFrame([row], FACT_SCHEMA) for row in rows)
+    assert row_changes(first, reordered).count() == 2
+    assert row_changes(first, reordered, REPORT_COLUMNS).isEmpty()
+    assert {(r.brand, r.times) for r in row_changes(first, renamed, REPORT_COLUMNS).collect()} == {("x", -1), ("y", 1)}

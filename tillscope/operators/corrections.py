@@ -8,22 +8,27 @@ key, which tells when a key has no rows left. ``report_totals`` keeps both.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tillscope.functions import age_band, day_key, round_money
 from tillscope.schema import FACT_COLUMNS, REPORTS
 
 TIMES = "times"
+# What the six reports read of a row.
+REPORT_COLUMNS = ("event_time", "category_code", "brand", "price", "age", "sex", "local")
 
 
-def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+def row_changes(old: DataFrame, new: DataFrame, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
     """What must happen to ``old`` to give ``new``: distinct rows with ``times``, how many more of them ``new`` has.
 
     Negative ``times`` are rows to take away. Rows compare exactly and NULL equals NULL. Rows
-    that recur are summed before the shuffle, so copies of one row weigh no more than others.
+    that recur are summed before the shuffle, so copies of one row weigh no more than others. With
+    ``REPORT_COLUMNS`` as ``columns``, only what the reports read is compared and shuffled.
     """
-    signed = [log.select(*FACT_COLUMNS, F.lit(sign).cast("long").alias(TIMES)) for log, sign in ((old, -1), (new, 1))]
-    return signed[0].unionByName(signed[1]).groupBy(*FACT_COLUMNS).agg(F.sum(TIMES).alias(TIMES)).where(f"{TIMES} != 0")
+    signed = [log.select(*columns, F.lit(sign).cast("long").alias(TIMES)) for log, sign in ((old, -1), (new, 1))]
+    return signed[0].unionByName(signed[1]).groupBy(*columns).agg(F.sum(TIMES).alias(TIMES)).where(f"{TIMES} != 0")
 
 
 def _keys() -> dict[str, Column]:
