@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.oracle import rows_of
 from tillscope.operators import reports
 from tillscope.operators.corrections import REPORT_COLUMNS, row_changes
+from tillscope.operators.parts import in_parts
 from tillscope.operators.upload_copies import files_with_copies
 from tillscope.plans.corrections import correct_reports, store_reports
 from tillscope.schema import FACT_SCHEMA, REPORT_ORDER, REPORTS
@@ -90,3 +91,12 @@ def test_changes_that_no_report_reads_are_left_out(spark):
     assert row_changes(first, reordered).count() == 2
     assert row_changes(first, reordered, REPORT_COLUMNS).isEmpty()
     assert {(r.brand, r.times) for r in row_changes(first, renamed, REPORT_COLUMNS).collect()} == {("x", -1), ("y", 1)}
+
+
+def test_new_rows_are_found_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setitem(in_parts.__kwdefaults__, "part_rows", 1)
+    # Made-up purchases without a day; the batch repeats one of its own and five that are stored.
+    rows = [(n, None, None, "p", None, None, None, None, "u", None, "", None) for n in range(20)]
+    found = resent_rows.new_rows(spark.createDataFrame(rows + rows[-1:], FACT_SCHEMA), spark.createDataFrame(rows[:5], FACT_SCHEMA))
+    assert sorted(r.id for r in found.collect()) == list(range(5, 20))
+    assert found.rdd.getNumPartitions() == 26

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillscope import session
+from tillscope.operators.parts import in_parts
 from tillscope.schema import FACT_COLUMNS, FACT_SCHEMA
 from tillscope.sinks.batch_table import BatchAppendTable
 from tillscope.streaming.live_reports import _purchases_glob, purchase_stream
@@ -19,13 +20,14 @@ from tillscope.streaming.live_reports import _purchases_glob, purchase_stream
 
 def new_rows(batch: DataFrame, facts: DataFrame) -> DataFrame:
     """The distinct rows of ``batch`` that ``facts`` lacks; all columns compare exactly, NULL equal to NULL."""
-    span = batch.agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count_if(F.col("event_time").isNull()).alias("undated"))
-    first, last, undated = span.first()
+    first, last, undated, rows = batch.agg(
+        F.min("event_time"), F.max("event_time"), F.count_if(F.col("event_time").isNull()), F.count(F.lit(1))).first()
     day = F.col("event_time")
     stored = facts.where(day.between(F.lit(first), F.lit(last)) | (day.isNull() if undated else F.lit(False)))
-    fresh, stored = batch.distinct().alias("fresh"), stored.alias("stored")
-    same = [F.col(f"fresh.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in FACT_COLUMNS]
-    return fresh.join(stored, same, "left_anti")
+    # Grouped with the stored rows, those of the batch are shuffled only once.
+    both = batch.select(*FACT_COLUMNS, F.lit(True).alias("fresh")).unionByName(stored.select(*FACT_COLUMNS, F.lit(False).alias("fresh")))
+    return in_parts(both, *FACT_COLUMNS, count=rows + stored.count()).groupBy(*FACT_COLUMNS).agg(
+        F.bool_and("fresh").alias("fresh")).where("fresh").drop("fresh")
 
 
 def append_new_rows(stream: DataFrame, facts: BatchAppendTable, checkpoint_dir: str) -> StreamingQuery:
