@@ -84,8 +84,10 @@ def pack_pages(docs: DataFrame, folder: str, doc_id: str = "doc_id", text: str =
                 page += 1
 
     named = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    named.mapInArrow(pack, f"page string, ids array<{kind}>, held_out array<boolean>, sizes array<long>, "
-                     "words array<int>, grams array<long>").write.option("compression", "zstd").parquet(folder)
+    pages = named.mapInArrow(pack, f"page string, ids array<{kind}>, held_out array<boolean>, sizes array<long>, "
+                             "words array<int>, grams array<long>")
+    # Spark reads a row group's lists at once, so each page is one: a task then holds one page, however many its file has.
+    pages.write.option("compression", "zstd").option("parquet.block.row.count.limit", 1).parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
 
