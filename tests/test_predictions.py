@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillscope.operators.forecast import family_days
-from tillscope.operators.recommendations import TOP, buyer_products, latest_day_split, learn_taste, recommend
+from tillscope.operators.recommendations import TOP, buyer_products, free_places, latest_day_split, learn_taste, recommend
 from tillscope.plans import predictions
 from tillscope.sources.tables import purchases
 
@@ -68,6 +68,29 @@ def test_recommendations_are_the_best_of_all_products(spark, taste):
     assert all(found[u] == pytest.approx(expected[u]) for u in expected)
 
 
+def test_only_the_first_free_places_are_looked_up(spark):
+    rng = random.Random(8)
+    held = {"many": range(1, 2001), "from two on": range(2, 500), "late": [50], "odd": range(1, 99, 2)}
+    held |= {f"u{n}": rng.sample(range(1, 60), n) for n in range(1, 59, 3)}
+    found = {}
+    for r in free_places(spark.createDataFrame([(u, p) for u, places in held.items() for p in places], "user_id string, place long"),
+                         ["user_id"], "place").collect():
+        found.setdefault(r.user_id, []).append(r.place)
+    assert {u: sorted(places) for u, places in found.items()} == {
+        u: [p for p in range(1, 2020) if p not in set(places)][:TOP] for u, places in held.items()}
+
+
+def test_split_at_the_latest_day(spark):
+    first, last = datetime.date(2024, 1, 1), datetime.date(2024, 1, 2)
+    rows = [("a", "p1", "c2", first), ("a", "p1", "c1", last), ("a", "p2", "c1", last), ("a", "p3", "c1", None), ("a", "p3", "c1", last),
+            ("one day", "p1", "c3", first), ("no day", "p1", None, None), ("unknown product", "p1", "c1", first),
+            ("unknown product", None, "c1", last), (None, "p1", "c1", first)]
+    before, after = latest_day_split(spark.createDataFrame(rows, "user_id string, product_id string, category_id string, event_time date"))
+    assert {tuple(r) for r in before.collect()} == {("a", "p1", "c2"), ("a", "p3", "c1"), ("one day", "p1", "c3"), ("no day", "p1", None),
+                                                    ("unknown product", "p1", "c1")}
+    assert [tuple(r) for r in after.collect()] == [("a", "p2")]
+
+
 def test_taste_is_learned_where_buyers_have_one(spark):
     rng = random.Random(6)
     day = datetime.date(2024, 1, 1)

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillscope.operators.forecast import HORIZON, average_forecast, family_days, forecast_error, weekday_forecast
-from tillscope.operators.recommendations import buyer_products, latest_day_split, learn_taste, recommend
+from tillscope.operators.recommendations import learn_taste, purchase_history, recommend, split_history
 from tillscope.plans.ingest import run_database
 from tillscope.sinks.fact_table import replace_table
 from tillscope.sources.tables import purchases
@@ -45,8 +45,9 @@ def recommendation_check(before: DataFrame, after: DataFrame, taste: float) -> D
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new products for every buyer; ``recommendation_hits`` holds the check on each buyer's latest purchase day."""
-    log, (database, location) = purchases(spark, data_dir), run_database(spark, "recommendations")
-    before, after = (part.checkpoint() for part in latest_day_split(log))
+    database, location = run_database(spark, "recommendations")
+    history = purchase_history(purchases(spark, data_dir)).checkpoint()
+    before, after = split_history(history)
     taste = learn_taste(before, after)
     replace_table(recommendation_check(before, after, taste), database, "recommendation_hits", location)
-    return replace_table(recommend(buyer_products(log), taste), database, "recommendations", location)
+    return replace_table(recommend(history, taste), database, "recommendations", location)
