@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import math
 import random
+import sys
 import time
 import zlib
 from collections import Counter
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillscope.llm import sampling, token_counts, token_files
-from tillscope.llm.bpe import vocabulary_path
+from tillscope.llm.bpe import WordTokenizer, vocabulary_path
 
 VOCABULARY = vocabulary_path("word_bpe_49k.json")
 PIECES = vocabulary_path("piece_bpe_32k.model")
@@ -115,6 +116,18 @@ def test_prefixes_of_long_words_of_any_alphabet_are_counted():
         assert counts == [len(library.encode(word[:k], add_special_tokens=False).ids) for k in range(1, len(word) + 1)], ascii(word)
 
 
+def test_words_of_any_signs_have_the_librarys_ids_in_little_memory():
+    library, words, draw = Tokenizer.from_file(VOCABULARY), WordTokenizer(VOCABULARY), random.Random(6)
+    signs = [*"abst're'lld'vmXYZ", "'S", *"éÉßÿÀØ×÷ªµº²¼\xad\xa1", "Ÿ", "ĳ", "Σ", "3", "!", "|", "<|", "$$", "_", "\x7f", "e\u0301"]
+    for _ in range(3000):
+        word = "".join(draw.choices(signs, k=draw.randint(1, 12)))
+        assert np.frombuffer(words.ids(word.encode()), "int32").tolist() == library.encode(word, add_special_tokens=False).ids, ascii(word)
+    for part in ("".join(draw.choices("qxzjv", k=300)) for _ in range(10)):
+        words.ids(part.encode())
+        held = words.pieces[part]
+        assert sys.getsizeof(held) < 4 * len(library.encode(part, add_special_tokens=False).ids) + 100
+
+
 def test_long_texts_without_blanks_take_seconds():
     counter, draw = token_counts.PrefixCounter(VOCABULARY), random.Random(5)
     for signs in ("".join(map(chr, range(0x4E00, 0x5200))), "don't'll", "กี่ขั้นคำ"):

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import unicodedata
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,9 @@ CACHE_WORDS = 250_000
 PLAIN = regex.compile(r"[^\p{M}\p{Z}\p{C}\u1160-\u11FF\uD7B0-\uD7FFİ]+")
 CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
 PIECES = regex.compile(CONTRACTIONS + r"|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-ASCII_PIECES = re.compile(CONTRACTIONS + "|[a-z]+|[0-9]|[^a-z0-9]+")
+# Most words hold only printable ASCII and accented Latin-1 letters. The same steps are faster for them.
+LATIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+LATIN_PIECES = re.compile(CONTRACTIONS + "|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 
 
 def byte_letters() -> dict[int, str]:
@@ -59,50 +62,56 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenize = self.tokenizer.model.tokenize
         self.letters = byte_letters()
         self.latin = str.maketrans({b: c for b, c in self.letters.items() if b > 126})
         self.pieces = GenerationCache(self.piece)
 
-    def piece(self, piece: str) -> list[int]:
+    def piece(self, piece: str) -> bytes:
         """Ids of one pre-token, given as the letters of its bytes."""
-        return [token.id for token in self.tokenizer.model.tokenize(piece)]
+        return array("i", [token.id for token in self.tokenize(piece)]).tobytes()
 
     def plain(self, text: str) -> str | None:
         """A word's lower-case text; None if it needs the whole pipeline."""
-        if "<|" in text:
-            return None
-        if text.isascii():
-            return text.lower() if text.isprintable() else None
-        if not PLAIN.fullmatch(text) or not unicodedata.is_normalized("NFC", text):
+        if "<|" in text or not PLAIN.fullmatch(text) or not unicodedata.is_normalized("NFC", text):
             return None
         return "".join(map(str.lower, text))  # one by one: a last Σ is no exception here
 
     def split(self, word: bytes) -> list[str] | None:
         """Pre-tokens of a plain word as letters of their bytes; None if the word needs the whole pipeline."""
-        text = self.plain(word.decode())
-        if text is None:
-            return None
-        if text.isascii():
-            return ASCII_PIECES.findall(text)
-        return [part.encode().decode("latin-1").translate(self.latin) for part in PIECES.findall(text)]
-
-    def ids(self, word: bytes) -> list[int]:
+        text = word.decode()
+        if LATIN.fullmatch(text) and "<|" not in text:
+            parts = LATIN_PIECES.findall(text.lower())
+        else:
+            text = self.plain(text)
+            if text is None:
+                return None
+            parts = PIECES.findall(text)
+        return parts if text.isascii() else [part.encode().decode("latin-1").translate(self.latin) for part in parts]
+
+    def ids(self, word: bytes) -> bytes:
+        """A word's ids as the bytes of 32-bit integers, which take a fraction of a list's memory."""
         parts = self.split(word)
         if parts is None:
-            return self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        return [i for part in parts for i in self.pieces[part]]
+            return array("i", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+        return self.pieces[parts[0]] if len(parts) == 1 else b"".join([self.pieces[part] for part in parts])
 
 
-def map_words(texts: pa.Array, values: GenerationCache) -> tuple[np.ndarray, np.ndarray]:
+def map_words(texts: pa.Array, values: GenerationCache, alphabetic: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Join what ``values`` holds for each word of each text (bytes of 32-bit integers), in order.
 
     Returns all integers in one array, and where each text's begin, with the end of the last.
+    ``alphabetic`` asks for words with equal beginnings one after the other.
     """
     words = pc.ascii_split_whitespace(texts)
     coded = words.flatten().dictionary_encode()
-    distinct, held = coded.dictionary.cast(pa.binary()).to_pylist(), [b""] * len(coded.dictionary)
-    for place in pc.array_sort_indices(coded.dictionary).to_pylist():  # words with equal beginnings together
-        held[place] = values[distinct[place]]
+    distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+    if alphabetic:
+        held = [b""] * len(distinct)
+        for place in pc.array_sort_indices(coded.dictionary).to_pylist():
+            held[place] = values[distinct[place]]
+    else:
+        held = [values[word] for word in distinct]
     sizes = np.fromiter(map(len, held), "int64", len(held)) // 4
     starts = np.cumsum(sizes) - sizes
     codes = coded.indices.to_numpy()

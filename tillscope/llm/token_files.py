@@ -10,7 +10,6 @@ documents or positions only the pages that hold it.
 from __future__ import annotations
 
 import zlib
-from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +39,7 @@ class WordIds(GenerationCache):
     """Words' ids as the bytes of 32-bit integers."""
 
     def __init__(self, path: str):
-        tokenizer = WordTokenizer(path)
-        super().__init__(lambda word: array("i", tokenizer.ids(word)).tobytes())
+        super().__init__(WordTokenizer(path).ids)
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str, doc_id: str = "doc_id",
