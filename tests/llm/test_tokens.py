@@ -128,6 +128,21 @@ def test_words_of_any_signs_have_the_librarys_ids_in_little_memory():
         assert sys.getsizeof(held) < 4 * len(library.encode(part, add_special_tokens=False).ids) + 100
 
 
+def test_prefix_counts_look_up_few_tokens_a_letter():
+    class Counted(dict):
+        asked = 0
+
+        def get(self, *arguments):
+            self.asked += 1
+            return super().get(*arguments)
+
+    counter, draw = token_counts.PrefixCounter(VOCABULARY), random.Random(7)
+    counter.forms = Counted(counter.forms)
+    word = "".join(draw.choices("aeinorst", k=5000))
+    counter.steps(word.encode())
+    assert counter.forms.asked < 8 * len(word)
+
+
 def test_long_texts_without_blanks_take_seconds():
     counter, draw = token_counts.PrefixCounter(VOCABULARY), random.Random(5)
     for signs in ("".join(map(chr, range(0x4E00, 0x5200))), "don't'll", "กี่ขั้นคำ"):

@@ -30,6 +30,8 @@ NEVER = 1 << 60
 GOES_ON, ENDS, BOTH = 1, 2, 3
 # Characters that the special tokens' strings have at most.
 LONGEST_SPECIAL = 20
+# Last letters by which tokens are looked up.
+ENDING = 4
 
 
 class PrefixCounter:
@@ -48,7 +50,11 @@ class PrefixCounter:
         for token in self.parts:
             text = token.removesuffix(self.END)
             self.forms[text] = self.forms.get(text, BOTH if len(text) == 1 else 0) | (GOES_ON if text == token else ENDS)
-        self.longest = max(map(len, self.forms))
+        self.reach = {}  # the longest token's length by its last letters
+        for text in self.forms:
+            ending = text[-ENDING:]
+            self.reach[ending] = max(self.reach.get(ending, 0), len(text))
+        self.inside = {self.words.letters[b] for b in range(0x80, 0xC0)}  # bytes that go on with a character
         self.edges = {}
         self.before, self.state = "", ([""], [0], [])
         self.fits = GenerationCache(lambda pair: self.separate(*pair))
@@ -86,13 +92,13 @@ class PrefixCounter:
 
         What the piece before has in common with this one at its beginning is kept.
         """
-        forms, fits = self.forms.get, self.fits
+        forms, fits, reach = self.forms.get, self.fits, self.reach.get
         same = len(commonprefix((piece, self.before)))
         last, counts, ended = self.state = [part[:same + more] for part, more in zip(self.state, (1, 1, 0))]
         self.before = piece
         for end in range(same + 1, len(piece) + 1):
             inner = outer = None  # the last token if the word goes on, and if it ends here
-            for start in range(max(0, end - self.longest), end):
+            for start in range(max(0, end - reach(piece[max(0, end - ENDING):end], ENDING - 1)), end):
                 token = piece[start:end]
                 form = forms(token, BOTH if end - start == 1 else 0)
                 if form & GOES_ON and inner is None and (not start or fits[last[start], token]):
@@ -141,9 +147,8 @@ class PrefixCounter:
                 counts += [before + count for count in ends]
                 before += ends[-1]
             if not word.isascii():  # a character counts where its last byte stands
-                raw = np.frombuffer(self.words.plain(word.decode()).encode(), "uint8")
-                last = np.flatnonzero(np.r_[(raw[1:] & 0xC0) != 0x80, True])
-                counts = [counts[i] for i in last]
+                letters = "".join(parts)
+                counts = [count for count, after in zip(counts, letters[1:] + " ") if after not in self.inside]
         return array("i", map(sub, counts, [0, *counts])).tobytes()
 
 
@@ -154,7 +159,7 @@ class WordSteps(GenerationCache):
 
 def prefix_counts(texts: pa.Array, words: WordSteps) -> pa.ListArray:
     """Token counts of the first 0, 1, 2, ... characters of each text."""
-    steps, _ = map_words(texts, words)
+    steps, _ = map_words(texts, words, alphabetic=True)
     # One more code point before each text stands for its empty prefix.
     sizes = pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype("int64") + 1
     ends = np.r_[0, np.cumsum(sizes)]
